@@ -10,6 +10,7 @@ from bidlens import tables
 from bidlens.operators import geo, poi
 from bidlens.plans.common import ad_log
 from bidlens.session import scratch_dir
+from bidlens.plans.duck import REPLIES_CTE, SUCCESS_SQL, USER_KEY_SQL, points_ctes, with_parsed_log
 from bidlens.sources import sinks
 
 GEO_CACHE_SCHEMA = T.StructType(
@@ -86,3 +87,65 @@ def poi_area_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def poi_type_report(spark: SparkSession, folder: str) -> DataFrame:
     return poi.sort_by_count(poi.poi_type_counts(_replies(spark, folder)), "counts", "poi_type", ascending=True)
+
+
+# Reference statements over the raw tables, as views named like the tables.
+_IDENTIFIED_POINTS = (
+    f"_ulog AS (SELECT * FROM (SELECT *, {USER_KEY_SQL} AS user_key FROM log) WHERE user_key IS NOT NULL),\n"
+    + points_ctes("_ulog", "upts")
+)
+_MISSING = (
+    "_cells AS (SELECT geohash, min(struct_pack(lon := lon_deg, lat := lat_deg)) AS p FROM upts GROUP BY geohash),\n"
+    "missing AS (SELECT c.geohash, c.p.lon AS lon_deg, c.p.lat AS lat_deg, g.areas IS NOT NULL AS cached_empty "
+    "FROM _cells c LEFT JOIN geo_cache g ON c.geohash = g.geohash WHERE g.areas IS NULL OR len(g.areas) = 0)"
+)
+REFRESHED_CACHE_CTES = (
+    _IDENTIFIED_POINTS + ",\n" + _MISSING + ",\n" + REPLIES_CTE + ",\n"
+    "answers AS (SELECT geohash, arg_max(areas, struct_pack(f := fetched_at, r := reply_id)) AS areas "
+    "FROM replies GROUP BY geohash),\n"
+    "resolved AS (SELECT m.geohash, a.areas FROM missing m JOIN answers a ON m.geohash = a.geohash),\n"
+    "new_cache AS (SELECT geohash, areas FROM geo_cache WHERE geohash NOT IN (SELECT geohash FROM resolved) "
+    "UNION ALL SELECT geohash, areas FROM resolved)"
+)
+IN_BOUNDS_POINTS_SQL = with_parsed_log("SELECT line_no, lon_deg, lat_deg, geohash FROM pts", points_ctes("log"))
+REQUEST_GEOHASH_CELLS_SQL = with_parsed_log(
+    "SELECT geohash, count(*) AS lines FROM pts GROUP BY geohash", points_ctes("log")
+)
+REQUEST_BUSINESS_AREAS_SQL = with_parsed_log(
+    "SELECT p.line_no, p.geohash, c.areas FROM pts p LEFT JOIN geo_cache c ON p.geohash = c.geohash",
+    points_ctes("log"),
+)
+MISSING_GEO_CELLS_SQL = with_parsed_log(
+    "SELECT geohash, lon_deg, lat_deg, cached_empty FROM missing", _IDENTIFIED_POINTS + ",\n" + _MISSING
+)
+GEO_CACHE_COVERAGE_SQL = with_parsed_log(
+    "SELECT count(*) AS lines, count(*) FILTER (WHERE len(c.areas) > 0) AS hit, "
+    "count(*) FILTER (WHERE len(c.areas) = 0) AS empty, count(*) FILTER (WHERE c.areas IS NULL) AS absent "
+    "FROM upts p LEFT JOIN geo_cache c ON p.geohash = c.geohash",
+    _IDENTIFIED_POINTS,
+)
+GEO_CACHE_REFRESH_SQL = with_parsed_log("SELECT geohash, areas FROM new_cache", REFRESHED_CACHE_CTES)
+REPLY_BUSINESS_AREAS_SQL = "WITH " + REPLIES_CTE + "\nSELECT reply_id, geohash, areas FROM replies"
+REPLY_STATUS_COUNTS_SQL = (
+    "WITH " + REPLIES_CTE + "\nSELECT CASE WHEN NOT valid THEN 'malformed' WHEN status = '1' THEN 'success' "
+    "WHEN status IS NULL THEN 'missing' ELSE 'other' END AS outcome, count(*) AS replies, "
+    "count(DISTINCT geohash) AS cells FROM replies GROUP BY 1"
+)
+POI_FIRST_AREA_REPORT_SQL = (
+    "WITH " + REPLIES_CTE + "\nSELECT reply_id, businessarea, poi_count FROM "
+    "(SELECT reply_id, json_extract_string(pois[1], '$.businessarea') AS businessarea, "
+    f"CAST(len(pois) AS INTEGER) AS poi_count FROM replies WHERE {SUCCESS_SQL} AND len(pois) > 0) "
+    "WHERE businessarea IS NOT NULL AND businessarea <> '[]'"
+)
+POI_AREA_COUNTS_SQL = (
+    "WITH " + REPLIES_CTE + "\nSELECT businessarea, count(*) AS poi_count FROM "
+    f"(SELECT json_extract_string(unnest(pois), '$.businessarea') AS businessarea FROM replies WHERE {SUCCESS_SQL}) "
+    "WHERE businessarea IS NOT NULL AND businessarea <> '[]' GROUP BY businessarea"
+)
+POI_TYPE_REPORT_SQL = (
+    "WITH " + REPLIES_CTE + ",\n"
+    f"_types AS (SELECT json_extract_string(unnest(pois), '$.type') AS t FROM replies WHERE {SUCCESS_SQL}),\n"
+    "_parts AS (SELECT unnest(CASE WHEN t = '' THEN [''] WHEN rtrim(t, ';') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(t, ';'), ';') END) AS poi_type FROM _types WHERE t IS NOT NULL)\n"
+    "SELECT poi_type, count(*) AS counts FROM _parts GROUP BY poi_type ORDER BY counts, poi_type"
+)

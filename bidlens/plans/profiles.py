@@ -9,7 +9,8 @@ from bidlens import tables
 from bidlens.operators import profiles as pr
 from bidlens.operators.tags import event_tags as tag_rows
 from bidlens.plans.common import ad_log, app_dict, stopwords
-from bidlens.plans.geo import refreshed_cache
+from bidlens.plans.duck import tags_ctes, with_parsed_log
+from bidlens.plans.geo import REFRESHED_CACHE_CTES, refreshed_cache
 from bidlens.session import scratch_dir
 from bidlens.sources.store import ProfileStore
 
@@ -77,8 +78,7 @@ def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: s
     if not store.exists():
         store.initialise(_store(spark, folder))
     store.upsert(new_rows, day)
-    written = store.read().filter(F.col("day") == day)
-    return written.select("user_key", "tag", "weight", "day"), store
+    return new_rows.select("user_key", "tag", "weight", "day"), store
 
 
 def profile_store_upsert(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, work_dir: str | None = None) -> DataFrame:
@@ -118,3 +118,51 @@ def rarest_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_lifetime_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pr.lifetime_profiles(_store(spark, folder))
+
+
+# Reference statements over the raw tables, as views named like the tables.
+EVENT_TAGS_SQL = with_parsed_log("SELECT line_no, user_key, tags FROM tagged", tags_ctes())
+_BY_NAME = "SELECT user_key, tag, count(*) AS weight FROM (SELECT user_key, unnest(tags) AS tag FROM tagged) GROUP BY user_key, tag"
+USER_PROFILES_BY_NAME_SQL = with_parsed_log(_BY_NAME, tags_ctes())
+USER_PROFILES_POSITIONAL_SQL = with_parsed_log(
+    "SELECT user_key, CAST(pos AS INTEGER) AS pos, f[pos] AS tag, w AS weight FROM "
+    "(SELECT *, unnest(range(1, k + 1)) AS pos FROM (SELECT user_key, arg_min(tags, line_no) AS f, "
+    "min(len(tags)) AS k, count(*) AS w FROM tagged GROUP BY user_key) WHERE k > 0)",
+    tags_ctes(),
+)
+_DAY_ROWS = f"SELECT user_key, tag, weight, '{DEFAULT_DAY}' AS day FROM ({_BY_NAME})"
+DAILY_USER_PROFILES_SQL = with_parsed_log(_DAY_ROWS, REFRESHED_CACHE_CTES + ",\n" + tags_ctes("new_cache"))
+PROFILE_STORE_UPSERT_SQL = with_parsed_log(
+    f"SELECT user_key, day, tag, weight FROM profile_store WHERE NOT (day = '{DEFAULT_DAY}' AND user_key IN "
+    "(SELECT user_key FROM new_rows))\nUNION ALL SELECT user_key, day, tag, weight FROM new_rows",
+    REFRESHED_CACHE_CTES + ",\n" + tags_ctes("new_cache") + f",\nnew_rows AS ({_DAY_ROWS})",
+)
+PROFILE_TEXT_RENDER_SQL = (
+    "SELECT user_key, day, string_agg('(' || tag || ',' || CAST(weight AS VARCHAR) || ')', ',' ORDER BY tag) "
+    "AS tags_text FROM profile_store GROUP BY user_key, day"
+)
+PROFILE_MAPS_SQL = (
+    "SELECT user_key, day, map(list(tag ORDER BY tag), list(weight ORDER BY tag)) AS tags "
+    "FROM profile_store GROUP BY user_key, day"
+)
+DAILY_PROFILE_SUMMARY_SQL = (
+    "SELECT day, count(DISTINCT user_key) AS users, count(*) AS rows, count(DISTINCT tag) AS tags, "
+    "CAST(sum(weight) AS BIGINT) AS total_weight FROM profile_store GROUP BY day"
+)
+TAG_AUDIENCE_SIZES_SQL = (
+    "SELECT day, tag, count(DISTINCT user_key) AS users, CAST(sum(weight) AS BIGINT) AS total_weight "
+    "FROM profile_store GROUP BY day, tag"
+)
+_TOTALS = "SELECT tag, CAST(sum(weight) AS BIGINT) AS total_weight FROM profile_store GROUP BY tag"
+TOP_TAGS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_weight DESC, tag) AS INTEGER) AS rank, tag, total_weight "
+    f"FROM ({_TOTALS}) QUALIFY rank <= 20"
+)
+RAREST_TAGS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_weight, tag) AS INTEGER) AS rank, tag, total_weight "
+    f"FROM ({_TOTALS}) QUALIFY rank <= 20"
+)
+USER_LIFETIME_PROFILES_SQL = (
+    "SELECT user_key, tag, CAST(sum(weight) AS BIGINT) AS weight, count(DISTINCT day) AS days "
+    "FROM profile_store GROUP BY user_key, tag"
+)

@@ -13,6 +13,9 @@ from bidlens.plans.common import ad_log, app_dict, log_lines, stopwords
 from bidlens.session import scratch_dir
 from bidlens.sources import ad_log as ingest
 from bidlens.sources.dictionaries import app_dict_conflicts
+from bidlens.plans.duck import (
+    APP_DICT_CTE, DOUBLE_SQL, IDENTIFIED_SQL, INT_SQL, PARSED_LOG_CTE, USER_KEY_SQL, blank_sql, with_parsed_log,
+)
 
 
 def rejected_log_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -114,3 +117,89 @@ def device_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     nodes, links = identity.identifier_links(ad_log(spark, folder))
     groups = connected_components(nodes, links)
     return groups.select(F.col("id").alias("identifier"), F.col("component").alias("group_key"))
+
+
+
+# Reference statements over the raw tables, as views named like the tables.
+REJECTED_LOG_LINES_SQL = (
+    "SELECT line_no, received_at, value, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields "
+    "FROM bid_log_lines WHERE len(string_split(value, ',')) < 85"
+)
+
+
+def _valid_sql(x: str, code: str) -> str:
+    if code == "i":
+        return f"(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
+    t = f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (
+        f"(regexp_full_match({t}, '[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)') "
+        f"AND TRY_CAST({t} AS DOUBLE) IS NOT NULL)"
+    )
+
+
+NUMERIC_PARSE_FAILURES_SQL = "WITH " + PARSED_LOG_CTE.split(",\nlog AS")[0] + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS field, count(*) FILTER (WHERE _p[{i + 1}] = '') AS empty, "
+    f"count(*) FILTER (WHERE _p[{i + 1}] <> '' AND NOT {_valid_sql(f'_p[{i + 1}]', c)}) AS invalid FROM _log_parts"
+    for i, (n, c) in enumerate(ingest.AD_LOG_FIELDS)
+    if c in "id"
+)
+REPLAYED_LINES_SQL = "SELECT line_no, count(*) AS copies FROM bid_log_lines GROUP BY line_no HAVING count(*) > 1"
+_EVENT_SQL = (
+    "CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END"
+)
+LATE_ARRIVALS_SQL = with_parsed_log(
+    "SELECT CAST(event_time AS DATE) AS day, count(*) AS lines, "
+    "count(*) FILTER (WHERE received_at > event_time + INTERVAL 1 HOUR) AS late, "
+    "max(CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT)) AS max_delay_s "
+    f"FROM (SELECT received_at, {_EVENT_SQL} AS event_time FROM log) WHERE event_time IS NOT NULL "
+    "GROUP BY CAST(event_time AS DATE)"
+)
+APP_DICTIONARY_SQL = "WITH " + APP_DICT_CTE + "\nSELECT appid, appname FROM app_dict"
+APP_DICTIONARY_CONFLICTS_SQL = (
+    "WITH " + APP_DICT_CTE.split(",\napp_dict AS")[0] + "\n"
+    "SELECT _d[5] AS appid, list_sort(list_distinct(list(_d[2]))) AS names, count(*) AS lines "
+    "FROM _dict_parts GROUP BY _d[5] HAVING count(DISTINCT _d[2]) >= 2"
+)
+STOPWORD_SET_SQL = "SELECT DISTINCT value AS word FROM stopword_lines"
+UNKNOWN_APP_IDS_SQL = with_parsed_log(
+    f"SELECT appid, count(*) AS lines, count(*) FILTER (WHERE {blank_sql('appname')}) AS blank_name_lines "
+    "FROM log WHERE appid NOT IN (SELECT appid FROM app_dict) GROUP BY appid",
+    APP_DICT_CTE,
+)
+IDENTIFIED_REQUESTS_SQL = with_parsed_log(
+    f"SELECT line_no, imei, mac, idfa, openudid, androidid FROM log WHERE {IDENTIFIED_SQL}"
+)
+REQUEST_USER_KEYS_SQL = with_parsed_log(f"SELECT line_no, {USER_KEY_SQL} AS user_key FROM log")
+USER_KEY_SOURCES_SQL = with_parsed_log(
+    "SELECT coalesce(substr(user_key, 1, 2), 'none') AS source, count(*) AS lines, count(DISTINCT user_key) AS users "
+    f"FROM (SELECT {USER_KEY_SQL} AS user_key FROM log) GROUP BY 1"
+)
+USERS_BY_REGION_SQL = with_parsed_log(
+    "SELECT provincename, cityname, count(DISTINCT user_key) AS users, count(*) AS lines FROM "
+    f"(SELECT provincename, cityname, {USER_KEY_SQL} AS user_key FROM log) WHERE user_key IS NOT NULL "
+    "GROUP BY provincename, cityname"
+)
+TOP_DEVICES_SQL = with_parsed_log(
+    "SELECT CAST(row_number() OVER (ORDER BY lines DESC, user_key) AS INTEGER) AS rank, user_key, lines FROM "
+    f"(SELECT user_key, count(*) AS lines FROM (SELECT {USER_KEY_SQL} AS user_key FROM log) "
+    "WHERE user_key IS NOT NULL GROUP BY user_key) QUALIFY rank <= 20"
+)
+APPROX_TOP_APPS_SQL = with_parsed_log(
+    "SELECT appid, CAST(lines AS DOUBLE) AS lines_est FROM (SELECT appid, count(*) AS lines FROM log GROUP BY appid) "
+    "WHERE lines >= 0.01 * (SELECT count(*) FROM log)"
+)
+_LINKS_CTE = (
+    "_ids AS (SELECT list_filter(["
+    + ", ".join(f"CASE WHEN NOT {blank_sql(c)} THEN '{p}' || {c} END" for c, p in
+                [("imei", "TM"), ("mac", "MC"), ("idfa", "ID"), ("openudid", "OD"), ("androidid", "AD")])
+    + "], lambda x: x IS NOT NULL) AS ids FROM log),\n"
+    "_nodes AS (SELECT DISTINCT unnest(ids) AS id FROM _ids),\n"
+    "_edges AS (SELECT DISTINCT ids[1] AS a, unnest(ids[2:]) AS b FROM _ids WHERE len(ids) > 1),\n"
+    "_sym AS (SELECT a, b FROM _edges UNION SELECT b, a FROM _edges),\n"
+    "_walk(id, root) AS (SELECT id, id FROM _nodes UNION SELECT s.b, w.root FROM _walk w JOIN _sym s ON s.a = w.id)"
+)
+DEVICE_IDENTITY_GROUPS_SQL = (
+    "WITH RECURSIVE " + PARSED_LOG_CTE + ",\n" + _LINKS_CTE + "\n"
+    "SELECT id AS identifier, min(root) AS group_key FROM _walk GROUP BY id"
+)

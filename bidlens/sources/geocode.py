@@ -4,8 +4,8 @@ Only the fields the jobs use are parsed, with an explicit schema (no
 inference).  ``businessAreas`` is read as raw JSON text per element because
 an element need not be an object (the geocoder writes ``[]`` for an empty
 value).  ``status`` is read as text so that ``"1"`` and ``1`` compare alike.
-A body that is not valid JSON is marked ``valid = false``; nothing it
-partially contains is used.
+A body that is not valid JSON is marked ``valid = false``; the jobs use
+nothing it partially contains.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ def parse_geocode_replies(replies: DataFrame, body_col: str = "body") -> DataFra
     parsed = F.from_json(
         F.col(body_col), REPLY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
-    valid = parsed.isNotNull() & parsed["_corrupt"].isNull() & F.json_object_keys(F.col(body_col)).isNotNull()
+    # Validity is syntactic: a well-formed object whose fields have unexpected
+    # types still counts as valid JSON (those fields just read as null).
+    valid = F.json_object_keys(F.col(body_col)).isNotNull()
     return replies.withColumn("reply", parsed).withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
