@@ -56,7 +56,7 @@ AD_LOG_SCHEMA = T.StructType([T.StructField(n, _TYPES[c], False) for n, c in AD_
 LOG_LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType(), False),
-        T.StructField("received_at", T.TimestampType(), False),
+        T.StructField("received_at", T.TimestampNTZType(), False),
         T.StructField("value", T.StringType(), False),
     ]
 )
