@@ -166,3 +166,10 @@ USER_LIFETIME_PROFILES_SQL = (
     "SELECT user_key, tag, CAST(sum(weight) AS BIGINT) AS weight, count(DISTINCT day) AS days "
     "FROM profile_store GROUP BY user_key, tag"
 )
+
+
+def user_tag_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Audience segments of stored users by similar tag weights."""
+    from bidlens.operators.segments import tag_segments
+
+    return tag_segments(_store(spark, folder), k=k)

@@ -33,7 +33,7 @@ class ProfileStore:
 
     def read(self) -> DataFrame:
         # The explicit schema keeps ``day`` a string: inference would read 20260301 as a number.
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path).select(*STORE_SCHEMA.names)
 
     def upsert(self, new_rows: DataFrame, day: str) -> None:
         """Replace each returning user's rows for ``day`` with ``new_rows``; keep all else."""
