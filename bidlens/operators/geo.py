@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions.columns import with_computed_once
 from bidlens.functions.geohash import with_geohash
 from bidlens.functions.numbers import parse_double
 from bidlens.operators.identity import user_key
@@ -31,9 +32,8 @@ def in_bounds(lon: Column, lat: Column, box=SERVICE_BOX) -> Column:
 
 def with_points(ad_log: DataFrame, box=SERVICE_BOX, precision: int = CELL_PRECISION) -> DataFrame:
     """Add ``lon_deg``, ``lat_deg``, ``in_box`` and (for in-box rows) ``geohash``."""
-    lon = parse_double(F.col("longs"))
-    lat = parse_double(F.col("lat"))
-    df = ad_log.withColumn("lon_deg", lon).withColumn("lat_deg", lat)
+    # Parsed once per row: the box test reads each coordinate several times.
+    df = with_computed_once(ad_log, lon_deg=parse_double(F.col("longs")), lat_deg=parse_double(F.col("lat")))
     ok = in_bounds(F.col("lon_deg"), F.col("lat_deg"), box)
     df = df.withColumn("in_box", ok)
     return with_geohash(df, "lat_deg", "lon_deg", "geohash", precision, when=F.col("in_box"))

@@ -61,9 +61,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return b.join(a, ["u", "v"], "left_anti").isEmpty()
+    """True when two de-duplicated edge lists hold the same edges (one job)."""
+    both = a.select("u", "v").unionByName(b.select("u", "v"))
+    return both.groupBy("u", "v").count().filter(F.col("count") == 1).isEmpty()
 
 
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

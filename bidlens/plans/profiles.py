@@ -70,10 +70,15 @@ def daily_user_profiles(spark: SparkSession, folder: str, day: str = DEFAULT_DAY
 
 
 def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: str):
-    """The end-to-end profile job; returns (new day rows, store)."""
+    """The end-to-end profile job; returns (new day rows, store).
+
+    The day's profiles are written once to ``work_dir`` and read back, so
+    the tag pipeline runs a single time for both the upsert and the result.
+    """
     cache = refreshed_cache(spark, folder, f"{work_dir}/geo_cache")
     tagged = tag_rows(ad_log(spark, folder), app_dict(spark, folder), stopwords(spark, folder), cache)
-    new_rows = pr.label_day(pr.user_profiles(tagged), day)
+    pr.label_day(pr.user_profiles(tagged), day).write.mode("errorifexists").parquet(f"{work_dir}/day_profiles")
+    new_rows = spark.read.schema(pr.STORE_SCHEMA).parquet(f"{work_dir}/day_profiles")
     store = ProfileStore(spark, f"{work_dir}/profile_store")
     if not store.exists():
         store.initialise(_store(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlens.functions.columns import computed_once
 from bidlens.functions.numbers import parse_double, parse_int
 
 # The 85 positional fields of a log record, in order, with their types
@@ -108,14 +109,22 @@ def _typed(part: Column, code: str) -> Column:
     return F.coalesce(part, F.lit(""))
 
 
+def split_lines(lines: DataFrame, keep: list[str], min_fields: int = N_FIELDS) -> DataFrame:
+    """Kept lines with their parts in ``_parts``, split exactly once per line.
+
+    The split is produced with ``computed_once``: filters that later test
+    parsed fields (service box, device ids, ...) are not pushed below it, so
+    Catalyst never copies the split into those filters and each line is
+    split once however many predicates use it.
+    """
+    split = computed_once(_parts=field_parts(F.col("value")))
+    return lines.select(*keep, split).filter(F.size("_parts") >= min_fields)
+
+
 def raw_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Kept lines split into the 85 named text fields, before typing."""
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
-    parts = (
-        filter_complete_lines(lines)
-        .select(*keep, field_parts(F.col("value")).alias("_parts"))
-    )
-    return parts.select(
+    return split_lines(lines, keep).select(
         *keep,
         *[F.get(F.col("_parts"), i).alias(name) for i, (name, _) in enumerate(AD_LOG_FIELDS)],
     )
@@ -125,15 +134,11 @@ def parse_ad_log(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw lines to the typed ad log.
 
     ``keep`` names columns of ``lines`` to carry along (by default
-    ``line_no`` and ``received_at`` when present).  The split is computed
-    once per line; each field is one array access plus its type rule.
+    ``line_no`` and ``received_at`` when present).  Each field is one array
+    access plus its type rule; Catalyst drops the fields a query never uses.
     """
     keep = [c for c in (keep if keep is not None else LINE_COLUMNS) if c in lines.columns]
-    parts = (
-        filter_complete_lines(lines)
-        .select(*keep, field_parts(F.col("value")).alias("_parts"))
-    )
-    return parts.select(
+    return split_lines(lines, keep).select(
         *keep,
         *[
             _typed(F.get(F.col("_parts"), i), code).alias(name)
