@@ -60,10 +60,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """True when two de-duplicated edge lists hold the same edges (one job)."""
-    both = a.select("u", "v").unionByName(b.select("u", "v"))
-    return both.groupBy("u", "v").count().filter(F.col("count") == 1).isEmpty()
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge joins a root to a leaf: no leaf has two roots and no root is a leaf.
+
+    Both steps keep every component connected and orient edges from the
+    smaller id, so a star forest is the fixpoint: each star is a whole
+    component and its root is the component's smallest id.  One job.
+    """
+    ends = e.select(F.col("u").alias("x"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("v").alias("x"), F.lit(1).alias("leaf"))
+    )
+    per_vertex = ends.groupBy("x").agg(F.sum("leaf").alias("parents"), F.min("leaf").alias("as_root"))
+    bad = (F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("as_root") == 0))
+    return per_vertex.filter(bad).isEmpty()
 
 
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -76,11 +85,9 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(e, nxt):
-            e = nxt
+        if _is_star_forest(e):
             break
-        e = nxt
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise ComponentsDidNotConverge(f"no fixpoint after {max_rounds} rounds")
     labels = e.select(F.col("v").alias("id"), F.col("u").alias("component")).union(

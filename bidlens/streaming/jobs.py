@@ -63,17 +63,17 @@ FUNNEL_COLUMNS = [
 
 def run_region_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Process newly arrived lines into the region funnel changelog; return the current result."""
-    run_changelog(region_funnel_updates(log_line_stream(spark, source, 1)), out, checkpoint)
+    run_changelog(region_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint)
     return read_latest(spark, out, REGION_KEYS)
 
 
 def run_app_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(app_funnel_updates(log_line_stream(spark, source, 1)), out, checkpoint)
+    run_changelog(app_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint)
     return read_latest(spark, out, ["appname"])
 
 
 def run_hourly_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(hourly_count_updates(log_line_stream(spark, source, 1)), out, checkpoint)
+    run_changelog(hourly_count_updates(log_line_stream(spark, source, 2)), out, checkpoint)
     return read_latest(spark, out, ["window_start"])
 
 
@@ -81,7 +81,7 @@ def run_profiles_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame,
 ) -> DataFrame:
-    stream = profile_updates(log_line_stream(spark, source, 1), app_dict, stopwords, geo_cache)
+    stream = profile_updates(log_line_stream(spark, source, 2), app_dict, stopwords, geo_cache)
     run_changelog(stream, out, checkpoint)
     return read_latest(spark, out, ["user_key", "tag"])
 
