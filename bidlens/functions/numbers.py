@@ -11,7 +11,9 @@ an optional sign) parses; anything else becomes 0.0.  Lower-case ``nan`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -43,3 +45,13 @@ def parse_double(c: Column) -> Column:
     """Text to double, 0.0 on any failure."""
     t = _trimmed(c)
     return F.coalesce(F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double")), F.lit(0.0))
+
+
+def coerce_int_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace text columns ``cols`` by their integer values (0 on failure)."""
+    return df.withColumns({c: parse_int(F.col(c)) for c in cols})
+
+
+def coerce_double_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace text columns ``cols`` by their double values (0.0 on failure)."""
+    return df.withColumns({c: parse_double(F.col(c)) for c in cols})

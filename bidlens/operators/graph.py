@@ -102,13 +102,20 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
     return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def attach_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
+    """Vertex rows with their ``component``; ids found only in edges drop out."""
+    return vertices.join(components, "id", "inner")
+
+
 def component_members(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """Per component with at least one listed vertex: its ``(name, age)`` members.
 
     Members are sorted by name, then age with nulls first; ids found only in
-    edges are not members (inner join on the vertex rows).
+    edges are not members (inner join on the vertex rows).  The list is one
+    value per component, so a giant component makes one large row; the long
+    form (``attach_components``) is the scalable shape for further work.
     """
-    joined = vertices.join(components, "id", "inner")
+    joined = attach_components(vertices, components)
     return joined.groupBy("component").agg(
         F.sort_array(F.collect_list(F.struct("name", "age"))).alias("members")
     )

@@ -14,9 +14,15 @@ def _named(c):
 
 
 def successful_replies(replies: DataFrame) -> DataFrame:
+    """Stored answers that are valid JSON with status 1, parsed."""
     return is_success(parse_geocode_replies(replies))
 
 
+def filter_named_areas(df: DataFrame, col: str = "businessarea") -> DataFrame:
+    """Drop rows whose district is missing or the ``[]`` placeholder."""
+    return df.filter(_named(F.col(col)))
+
+
 def first_area_report(replies: DataFrame) -> DataFrame:
     """Per successful answer: the first POI's district and the answer's POI count.
 

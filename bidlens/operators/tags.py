@@ -110,6 +110,16 @@ def tag_keywords(stop: Column, c: Column | str = "keywords") -> Column:
     return F.transform(kept, lambda w: F.concat(F.lit("K"), w))
 
 
+def remove_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word") -> DataFrame:
+    """Rows of ``words`` whose ``col`` is not a stop word (exact, case-sensitive).
+
+    An anti join: adaptive execution broadcasts the stop words when small and
+    shuffles both sides otherwise.
+    """
+    stop = stopwords.select(F.col("word").alias(col)).distinct()
+    return words.join(stop, col, "left_anti")
+
+
 def tag_business_areas(c: Column | str = "areas") -> Column:
     """The cell's district names, unprefixed; none when the cell has no entry."""
     c = F.col(c) if isinstance(c, str) else c
