@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for checking the Spark jobs.
+"""DuckDB statements that state what the Spark jobs return, used to check them.
 
-The jobs' reference statements run over views named like the input tables
+The statements run over views named like the input tables
 (``bid_log_lines``, ``app_catalog_lines``, ...).  Most of them need the
 typed log; ``with_parsed_log`` prefixes a statement with CTEs that split
 each kept line and apply the same number rules as ingest, yielding a view

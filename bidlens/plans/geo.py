@@ -89,7 +89,7 @@ def poi_type_report(spark: SparkSession, folder: str) -> DataFrame:
     return poi.sort_by_count(poi.poi_type_counts(_replies(spark, folder)), "counts", "poi_type", ascending=True)
 
 
-# Reference statements over the raw tables, as views named like the tables.
+# DuckDB statements of what each job returns, over views named like the input tables.
 _IDENTIFIED_POINTS = (
     f"_ulog AS (SELECT * FROM (SELECT *, {USER_KEY_SQL} AS user_key FROM log) WHERE user_key IS NOT NULL),\n"
     + points_ctes("_ulog", "upts")

@@ -34,7 +34,7 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return g.component_sizes(g.connected_components(v, e), e)
 
 
-# Reference statements over the raw tables, as views named like the tables.
+# DuckDB statements of what each job returns, over views named like the input tables.
 GRAPH_VERTEX_SET_SQL = (
     "SELECT id, name, age FROM graph_vertices UNION ALL "
     "SELECT id, NULL AS name, NULL AS age FROM (SELECT src AS id FROM graph_edges UNION SELECT dst FROM graph_edges) "

@@ -125,7 +125,7 @@ def user_lifetime_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pr.lifetime_profiles(_store(spark, folder))
 
 
-# Reference statements over the raw tables, as views named like the tables.
+# DuckDB statements of what each job returns, over views named like the input tables.
 EVENT_TAGS_SQL = with_parsed_log("SELECT line_no, user_key, tags FROM tagged", tags_ctes())
 _BY_NAME = "SELECT user_key, tag, count(*) AS weight FROM (SELECT user_key, unnest(tags) AS tag FROM tagged) GROUP BY user_key, tag"
 USER_PROFILES_BY_NAME_SQL = with_parsed_log(_BY_NAME, tags_ctes())

@@ -120,7 +120,7 @@ def device_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference statements over the raw tables, as views named like the tables.
+# DuckDB statements of what each job returns, over views named like the input tables.
 REJECTED_LOG_LINES_SQL = (
     "SELECT line_no, received_at, value, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields "
     "FROM bid_log_lines WHERE len(string_split(value, ',')) < 85"

@@ -145,7 +145,7 @@ def log_sql_query(spark: SparkSession, folder: str, sql: str | None = None) -> D
     return query_log(ad_log(spark, folder), sql or default)
 
 
-# Reference statements over the raw tables, as views named like the tables.
+# DuckDB statements of what each job returns, over views named like the input tables.
 REGION_COUNT_SQL = with_parsed_log(
     "SELECT provincename, cityname, count(*) AS counts FROM log GROUP BY provincename, cityname"
 )

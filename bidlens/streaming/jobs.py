@@ -86,7 +86,7 @@ def run_profiles_stream(
     return read_latest(spark, out, ["user_key", "tag"])
 
 
-# Reference statement for the final hourly counts, over views named like the tables.
+# DuckDB statement of the final hourly counts, over views named like the input tables.
 def _hourly_sql() -> str:
     from bidlens.plans.duck import with_parsed_log
 

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly that statement's rows."""
+"""Every job with a DuckDB statement returns exactly that statement's rows."""
 
 import duckdb
 import pytest
@@ -83,7 +83,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("dataset", ["sf0001", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, job, sql, dataset):
+def test_job_matches_duckdb_statement(spark, request, job, sql, dataset):
     folder = request.getfixturevalue(dataset)
     assert rows_of(job(spark, folder).collect()) == rows_of(duck(folder).execute(sql).fetchall())
 
@@ -94,7 +94,7 @@ def test_poi_type_report_order(spark, sf0001):
 
 
 def test_hourly_sql_is_batch_consistent(sf0001):
-    # The hourly reference statement counts each kept line once.
+    # The hourly statement counts each kept line once.
     con = duck(sf0001)
     total = con.execute(f"SELECT sum(requests + shows + clicks) FROM ({stream_jobs.HOURLY_REQUEST_COUNTS_SQL})").fetchall()[0][0]
     assert total > 0
