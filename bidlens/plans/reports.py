@@ -10,7 +10,7 @@ from bidlens.operators import funnel as fn
 from bidlens.operators.apps import fill_app_names
 from bidlens.operators.summaries import count_by_key
 from bidlens.plans.common import ad_log, app_dict
-from bidlens.plans.duck import APP_DICT_CTE, APP_NAMED_CTE, funnel_sql, with_parsed_log
+from bidlens.plans.duck import APP_DICT_CTE, APP_NAMED_CTE, blank_sql, funnel_sql, with_parsed_log
 from bidlens.session import scratch_dir
 from bidlens.sources import sinks
 
@@ -131,6 +131,38 @@ def daily_region_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return fn.funnel(log, ["day", *REGION], "flat")
 
 
+def region_funnel_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat funnel per request hour, province and city; unreadable request times left out.
+
+    ``hour`` is the request time truncated to the hour; it serves pacing
+    (spend per hour against budget) and is the batch form of the hourly stream.
+    """
+    from bidlens.operators.quality import event_time
+
+    log = ad_log(spark, folder).withColumn("hour", F.date_trunc("hour", event_time()))
+    return fn.funnel(log.filter(F.col("hour").isNotNull()), ["hour", *REGION], "flat")
+
+
+def app_name_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province and city: lines whose app name was logged, filled from the dictionary, or unknown.
+
+    Shows where the dictionary carries the app report and where names fall
+    back to the '其他' label.
+    """
+    from bidlens.functions.text import blank
+
+    log = ad_log(spark, folder).select(*REGION, "appid", "appname")
+    d = app_dict(spark, folder).select("appid", F.lit(True).alias("_in_dict"))
+    joined = log.join(d, "appid", "left")
+    logged = ~blank(F.col("appname"))
+    return joined.groupBy(*REGION).agg(
+        F.count("*").alias("lines"),
+        F.sum(F.when(logged, 1).otherwise(0)).cast("long").alias("logged"),
+        F.sum(F.when(~logged & F.col("_in_dict").isNotNull(), 1).otherwise(0)).cast("long").alias("filled"),
+        F.sum(F.when(~logged & F.col("_in_dict").isNull(), 1).otherwise(0)).cast("long").alias("unknown"),
+    )
+
+
 def log_sql_query(spark: SparkSession, folder: str, sql: str | None = None) -> DataFrame:
     """Expose the typed log as the view ``log`` and run ``sql`` over it.
 
@@ -218,3 +250,19 @@ DAILY_REGION_FUNNEL_SQL = with_parsed_log(
     f"SELECT substr(requestdate, 1, 10) AS day, provincename, cityname,\n  {funnel_sql('flat')}\n"
     "FROM log GROUP BY substr(requestdate, 1, 10), provincename, cityname"
 )
+_HOUR_SQL = (
+    "date_trunc('hour', CASE WHEN regexp_full_match(requestdate, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END)"
+)
+REGION_FUNNEL_HOURLY_SQL = with_parsed_log(
+    f"SELECT hour, provincename, cityname,\n  {funnel_sql('flat')}\nFROM (SELECT *, {_HOUR_SQL} AS hour FROM log) "
+    "WHERE hour IS NOT NULL GROUP BY hour, provincename, cityname"
+)
+APP_NAME_SOURCES_SQL = with_parsed_log(
+    "SELECT provincename, cityname, count(*) AS lines, "
+    f"count(*) FILTER (WHERE NOT {blank_sql('l.appname')}) AS logged, "
+    f"count(*) FILTER (WHERE {blank_sql('l.appname')} AND d.appid IS NOT NULL) AS filled, "
+    f"count(*) FILTER (WHERE {blank_sql('l.appname')} AND d.appid IS NULL) AS unknown "
+    "FROM log l LEFT JOIN app_dict d ON l.appid = d.appid GROUP BY provincename, cityname",
+    APP_DICT_CTE,
+)

@@ -29,6 +29,8 @@ PAIRS = [
     (reports.region_app_funnel, reports.REGION_APP_FUNNEL_SQL),
     (reports.channel_funnel, reports.CHANNEL_FUNNEL_SQL),
     (reports.daily_region_funnel, reports.DAILY_REGION_FUNNEL_SQL),
+    (reports.region_funnel_hourly, reports.REGION_FUNNEL_HOURLY_SQL),
+    (reports.app_name_sources, reports.APP_NAME_SOURCES_SQL),
     (quality.rejected_log_lines, quality.REJECTED_LOG_LINES_SQL),
     (quality.numeric_parse_failures, quality.NUMERIC_PARSE_FAILURES_SQL),
     (quality.replayed_lines, quality.REPLAYED_LINES_SQL),
