@@ -1,4 +1,17 @@
-"""An idempotent changelog sink for streaming aggregations."""
+"""An idempotent, compacting changelog sink for streaming aggregations.
+
+Layout under ``path``:
+
+* ``batch_id=<n>/`` — the groups that micro-batch ``n`` changed, with their
+  full current values.  A replayed batch overwrites its own folder.
+* ``_base/v=<k>/`` — periodic snapshots: the current value of every group,
+  each row tagged with the batch that last changed it.  A snapshot becomes
+  visible only once its write has committed (see ``sinks.write_new_version``).
+
+The current result is, per key, the row with the highest batch among the
+latest snapshot and the batches after it; batch folders the snapshot covers
+are pruned by their partition value and never read again.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +21,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidlens.sources.sinks import read_current_version, write_new_version
+
 BATCH_COL = "batch_id"
+BASE_DIR = "_base"
+COMPACT_EVERY = 20
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH_COL), F.col(BATCH_COL)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH_COL}").alias(BATCH_COL))
+
+
+def _current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    base = read_current_version(spark, f"{path}/{BASE_DIR}")
+    changes = spark.read.parquet(path)
+    if base is None:
+        return _latest(changes, keys)
+    covered = base.agg(F.max(BATCH_COL)).first()[0]
+    newer = changes.filter(F.col(BATCH_COL) > F.lit(covered)) if covered is not None else changes
+    return _latest(base.unionByName(newer.select(*base.columns)), keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write a snapshot of the current result; later reads start from it."""
+    write_new_version(_current_rows(spark, path, keys), f"{path}/{BASE_DIR}")
 
 
-def _writer(path: str):
+def _writer(path: str, keys: Sequence[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch harmless.
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, path, keys)
 
     return write
 
 
 def start_changelog(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], trigger: dict | None = None,
+    name: str | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start ``stream`` (an aggregation) in update mode into the changelog at ``path``.
+    """Start ``stream`` (an aggregation keyed by ``keys``) in update mode into the changelog.
 
     The default trigger processes everything available and then stops,
     which suits scheduled runs; pass ``{"processingTime": "1 minute"}`` for
@@ -32,21 +73,18 @@ def start_changelog(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(_writer(path)).start()
+    return writer.foreachBatch(_writer(path, list(keys), compact_every)).start()
 
 
-def run_changelog(stream: DataFrame, path: str, checkpoint: str) -> None:
+def run_changelog(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
+                  compact_every: int = COMPACT_EVERY) -> None:
     """Process all input that is available now, then stop."""
-    q = start_changelog(stream, path, checkpoint)
+    q = start_changelog(stream, path, checkpoint, keys, compact_every=compact_every)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The current result: per key, the row written by the highest batch."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    log = reader.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current result: per key, the values written by the highest batch."""
+    return _current_rows(spark, path, keys).drop(BATCH_COL)

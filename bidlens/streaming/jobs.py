@@ -11,7 +11,7 @@ from bidlens.operators import profiles as pr
 from bidlens.operators.quality import event_time, is_late
 from bidlens.operators.tags import event_tags
 from bidlens.sources.ad_log import LOG_LINE_SCHEMA, parse_ad_log
-from bidlens.streaming.changelog import read_latest, run_changelog
+from bidlens.streaming.changelog import COMPACT_EVERY, read_latest, run_changelog
 
 
 def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,28 +61,32 @@ FUNNEL_COLUMNS = [
 ] + [T.StructField(m, T.DoubleType()) for m in fn.MONEY_METRICS]
 
 
-def run_region_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def run_region_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                             compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process newly arrived lines into the region funnel changelog; return the current result."""
-    run_changelog(region_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint)
+    run_changelog(region_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint, REGION_KEYS, compact_every)
     return read_latest(spark, out, REGION_KEYS)
 
 
-def run_app_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(app_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint)
+def run_app_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          compact_every: int = COMPACT_EVERY) -> DataFrame:
+    run_changelog(app_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint, ["appname"], compact_every)
     return read_latest(spark, out, ["appname"])
 
 
-def run_hourly_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    run_changelog(hourly_count_updates(log_line_stream(spark, source, 2)), out, checkpoint)
+def run_hourly_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
+    run_changelog(hourly_count_updates(log_line_stream(spark, source, 2)), out, checkpoint, ["window_start"],
+                  compact_every)
     return read_latest(spark, out, ["window_start"])
 
 
 def run_profiles_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame,
+    app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame, compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     stream = profile_updates(log_line_stream(spark, source, 2), app_dict, stopwords, geo_cache)
-    run_changelog(stream, out, checkpoint)
+    run_changelog(stream, out, checkpoint, ["user_key", "tag"], compact_every)
     return read_latest(spark, out, ["user_key", "tag"])
 
 
