@@ -48,7 +48,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     out = sym.filter(F.col("b") > F.col("a")).join(mins, "a").select(
         F.least("b", "m").alias("u"), F.greatest("b", "m").alias("v")
     )
-    return out.filter(F.col("u") != F.col("v")).distinct()
+    # Repeated edges are harmless here: the small-star step de-duplicates.
+    return out.filter(F.col("u") != F.col("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
