@@ -119,3 +119,19 @@ def test_reply_outcomes_and_areas(spark):
     assert areas == {0: ["n"], 1: [], 2: ["a,b"], 3: [], 4: []}
     outcomes = {x.outcome: x.replies for x in poi.reply_status_counts(r).collect()}
     assert outcomes == {"success": 2, "other": 1, "missing": 1, "malformed": 1}
+
+
+def test_second_refresh_only_asks_for_empty_or_unanswered_cells(spark, sf0001):
+    from bidlens import tables
+    from bidlens.plans.common import ad_log
+
+    pts = geo.identified_points(ad_log(spark, sf0001))
+    cache = tables.read_table(spark, sf0001, "geo_cache").select("geohash", "areas")
+    replies = tables.read_table(spark, sf0001, "geocode_replies")
+    resolver = geo.stored_answer_resolver(replies)
+    new = geo.merge_geo_cache(cache, geo.resolve_missing_cells(pts, cache, resolver))
+    again = {r.geohash: r.cached_empty for r in geo.missing_cells(pts, new).collect()}
+    answered = {r.geohash for r in geo.latest_answers(replies).collect()}
+    empty_now = {r.geohash for r in new.filter(F.size("areas") == 0).collect()}
+    for cell, cached_empty in again.items():
+        assert (cell in empty_now and cached_empty) or cell not in answered

@@ -22,3 +22,10 @@ def test_no_python_evaluation_in_core_jobs(spark, sf0001):
 def test_store_reads_prune_to_needed_columns(spark, sf0001):
     text = plan_text(profiles.top_tags(spark, sf0001))
     assert "ReadSchema: struct<tag:string,weight:bigint>" in text
+
+
+def test_dictionary_join_is_broadcast_at_run_time(spark, sf0001):
+    df = reports.app_funnel_filled(spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final

@@ -102,3 +102,15 @@ def test_members_and_sizes(spark):
     assert sizes == {1: (4, 5), 9: (1, 0)}
     vs = g.graph_vertices(v, e)
     assert vs.filter(F.col("id") == 4).first().name is None and vs.count() == 5
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.lists(st.sampled_from(["a", "b", "c", "d"]), max_size=6)),
+                min_size=1, max_size=20),
+       st.integers(1, 5))
+def test_profiles_keep_total_weight_whatever_the_partitioning(spark, rows, parts):
+    t = tagged(spark, [(i, u, tags) for i, (u, tags) in enumerate(rows)])
+    total = sum(len(tags) for _, tags in rows)
+    a = {(r.user_key, r.tag): r.weight for r in pr.user_profiles(t).collect()}
+    b = {(r.user_key, r.tag): r.weight for r in pr.user_profiles(t.repartition(parts)).collect()}
+    assert a == b and sum(a.values()) == total
