@@ -120,6 +120,17 @@ def remove_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word")
     return words.join(stop, col, "left_anti")
 
 
+def keyword_counts(ad_log: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Occurrences of every allowed keyword over all rows, stop words removed.
+
+    Candidate words are exploded to rows, anti-joined with the stop words and
+    counted with a partial aggregate, so a very common word costs one row per
+    task in the shuffle.
+    """
+    words = ad_log.select(F.explode(keyword_candidates()).alias("word"))
+    return remove_stopwords(words, stopwords).groupBy("word").agg(F.count("*").alias("occurrences"))
+
+
 def tag_business_areas(c: Column | str = "areas") -> Column:
     """The cell's district names, unprefixed; none when the cell has no entry."""
     c = F.col(c) if isinstance(c, str) else c

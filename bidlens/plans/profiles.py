@@ -30,6 +30,13 @@ def event_tags(spark: SparkSession, folder: str) -> DataFrame:
     return tag_rows(ad_log(spark, folder), app_dict(spark, folder), stopwords(spark, folder), _geo_cache(spark, folder))
 
 
+def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword occurrences over the whole log after length rules and stop words."""
+    from bidlens.operators.tags import keyword_counts as count_keywords
+
+    return count_keywords(ad_log(spark, folder), stopwords(spark, folder))
+
+
 def user_profiles_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Tag weights per user over the whole log, with the geo cache as given."""
     return pr.user_profiles(event_tags(spark, folder))
@@ -142,6 +149,10 @@ PROFILE_STORE_UPSERT_SQL = with_parsed_log(
     "(SELECT user_key FROM new_rows))\nUNION ALL SELECT user_key, day, tag, weight FROM new_rows",
     REFRESHED_CACHE_CTES + ",\n" + tags_ctes("new_cache") + f",\nnew_rows AS ({_DAY_ROWS})",
 )
+KEYWORD_COUNTS_SQL = with_parsed_log(
+    "SELECT word, count(*) AS occurrences FROM (SELECT unnest(string_split(keywords, '|')) AS word FROM log) "
+    "WHERE length(word) >= 3 AND length(word) <= 8 AND word NOT IN (SELECT value FROM stopword_lines) GROUP BY word"
+)
 PROFILE_TEXT_RENDER_SQL = (
     "SELECT user_key, day, string_agg('(' || tag || ',' || CAST(weight AS VARCHAR) || ')', ',' ORDER BY tag) "
     "AS tags_text FROM profile_store GROUP BY user_key, day"

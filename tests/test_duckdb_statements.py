@@ -58,6 +58,7 @@ PAIRS = [
     (geo.poi_area_counts, geo.POI_AREA_COUNTS_SQL),
     (geo.poi_type_report, geo.POI_TYPE_REPORT_SQL),
     (profiles.event_tags, profiles.EVENT_TAGS_SQL),
+    (profiles.keyword_counts, profiles.KEYWORD_COUNTS_SQL),
     (profiles.user_profiles_by_name, profiles.USER_PROFILES_BY_NAME_SQL),
     (profiles.user_profiles_positional, profiles.USER_PROFILES_POSITIONAL_SQL),
     (profiles.daily_user_profiles, profiles.DAILY_USER_PROFILES_SQL),
