@@ -160,23 +160,26 @@ def _with_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
     The stop-word file is a dimension table.  When it is within
     ``MAX_INLINE_STOPWORDS`` it is folded into one array value by a scalar
     subquery, evaluated once and shipped with the plan to every task;
-    otherwise the candidate words are exploded, anti-joined against the stop
-    words and gathered back per row.
+    otherwise the candidate words of each distinct keywords text are
+    exploded, anti-joined against the stop words and gathered back per text.
     """
     size = stopwords.limit(MAX_INLINE_STOPWORDS + 1).count()
     if size <= MAX_INLINE_STOPWORDS:
         stop = stopwords.agg(F.coalesce(F.collect_set("word"), _empty())).scalar()
         with_stop = df.withColumn("_stop", stop)
         return with_stop.withColumn("_kw", tag_keywords(F.col("_stop"))).drop("_stop")
-    rid = df.withColumn("_rid", F.monotonically_increasing_id())
+    # A row's keyword tags depend only on its keywords text, so the join path
+    # works on the distinct texts and joins the tag lists back by that text.
+    texts = df.select(F.col("keywords").alias("_kw_text")).filter(F.length("_kw_text") > 0).distinct()
     words = (
-        rid.select("_rid", F.posexplode(keyword_candidates()).alias("_pos", "word"))
-        .join(stopwords.select("word"), "word", "left_anti")
-        .groupBy("_rid")
+        texts.select("_kw_text", F.posexplode(keyword_candidates("_kw_text")).alias("_pos", "word"))
+        .join(stopwords.select("word").distinct(), "word", "left_anti")
+        .groupBy("_kw_text")
         .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_w"))
-        .select("_rid", F.transform("_w", lambda e: F.concat(F.lit("K"), e["word"])).alias("_kw"))
+        .select("_kw_text", F.transform("_w", lambda e: F.concat(F.lit("K"), e["word"])).alias("_kw"))
     )
-    return rid.join(words, "_rid", "left").withColumn("_kw", F.coalesce("_kw", _empty())).drop("_rid")
+    joined = df.join(words, df["keywords"] == words["_kw_text"], "left")
+    return joined.withColumn("_kw", F.coalesce("_kw", _empty())).drop("_kw_text")
 
 
 def event_tags(
