@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.session import checkpoint_root
+
 
 def profile_vectors(store: DataFrame, dims: int = 64) -> DataFrame:
     """``(user_key, features)`` with hashed, log-scaled, unit-length tag weights."""
@@ -36,7 +38,10 @@ def profile_vectors(store: DataFrame, dims: int = 64) -> DataFrame:
 
 def tag_segments(store: DataFrame, k: int = 8, dims: int = 64, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """``(user_key, segment)``: each user's k-means segment of the tag-weight vectors."""
-    vectors = profile_vectors(store, dims)
+    # k-means passes over its input many times: materialise the vectors once
+    # in the shared checkpoint folder instead of recomputing them per pass.
+    checkpoint_root(store.sparkSession)
+    vectors = profile_vectors(store, dims).checkpoint()
     n_users = vectors.count()
     model = KMeans(k=max(1, min(k, n_users)), seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="segment").fit(vectors)

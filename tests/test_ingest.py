@@ -37,3 +37,14 @@ def test_schema_types(spark):
     types = dict(log.dtypes)
     assert types["requestmode"] == "int" and types["winprice"] == "double" and types["appid"] == "string"
     assert len(log.columns) == N_FIELDS + 2
+
+
+def test_raw_text_files_parse_like_the_table(spark, tmp_dir):
+    from bidlens.sources.ad_log import read_log_lines
+
+    values = [record(requestmode=1, provincename="P"), "too,short", record(requestmode=3)]
+    with open(f"{tmp_dir}/log.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(values) + "\n")
+    log = parse_ad_log(read_log_lines(spark, f"{tmp_dir}/log.txt", fmt="text"))
+    assert sorted((r.requestmode, r.provincename) for r in log.collect()) == [(1, "P"), (3, "")]
+    assert "line_no" not in log.columns
