@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
-_EDGE_SPACE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+
+# The double rule is evaluated in a cheaper, equivalent form: edge characters
+# are trimmed without a regular expression, the text must use only the
+# characters of decimal numbers (or be one of the NaN/Infinity spellings),
+# and Spark's cast then decides.  Over those characters Spark's cast accepts
+# exactly DOUBLE_PATTERN.
+_DECIMAL_CHARS = r"\A[0-9+\-.eE]*\z"
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
+_DOUBLE_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
 def int_text_valid(c: Column) -> Column:
@@ -32,19 +40,23 @@ def parse_int(c: Column) -> Column:
 
 
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_EDGE_CHARS))
+
+
+def _double_text(t: Column) -> Column:
+    return t.rlike(_DECIMAL_CHARS) | t.isin(_DOUBLE_WORDS)
 
 
 def double_text_valid(c: Column) -> Column:
     """True when the double rule accepts the text (null counts as not valid)."""
     t = _trimmed(c)
-    return F.coalesce(t.rlike(DOUBLE_PATTERN) & t.try_cast("double").isNotNull(), F.lit(False))
+    return F.coalesce(_double_text(t) & t.try_cast("double").isNotNull(), F.lit(False))
 
 
 def parse_double(c: Column) -> Column:
-    """Text to double, 0.0 on any failure."""
+    """Text to double, 0.0 on failure."""
     t = _trimmed(c)
-    return F.coalesce(F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double")), F.lit(0.0))
+    return F.coalesce(F.when(_double_text(t), t.try_cast("double")), F.lit(0.0))
 
 
 def coerce_int_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

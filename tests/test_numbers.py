@@ -47,3 +47,22 @@ def test_blank(spark, text, expected):
 def test_split_drop_trailing(spark, text, parts):
     r = spark.createDataFrame([(text,)], "v string").select(split_drop_trailing(F.col("v"), ";").alias("p")).first()
     assert r.p == parts
+
+
+def test_double_rule_equals_its_pattern(spark):
+    # Compare the evaluated form with the plain pattern over many spellings.
+    import itertools
+
+    from bidlens.functions.numbers import DOUBLE_PATTERN, _trimmed
+
+    alphabet = ["1", "0", ".", "e", "E", "+", "-", " ", "x", "d"]
+    texts = ["".join(p) for n in range(0, 4) for p in itertools.product(alphabet, repeat=n)]
+    texts += ["NaN", "-NaN", "Infinity", "+Infinity", "inf", "nan", "INF", "1e309", "\t2.5\n", "0x1p3", "1.5f"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    t = _trimmed(F.col("v"))
+    rows = df.select(
+        "v",
+        double_text_valid(F.col("v")).alias("fast"),
+        F.coalesce(t.rlike(DOUBLE_PATTERN) & t.try_cast("double").isNotNull(), F.lit(False)).alias("slow"),
+    ).collect()
+    assert [r.v for r in rows if r.fast != r.slow] == []
