@@ -48,12 +48,30 @@ def replayed_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("line_no").agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
+EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
 def event_time(c: Column | str = "requestdate") -> Column:
     """The request time as a zone-less timestamp, or null when the text is not
-    ``yyyy-MM-dd HH:mm:ss``.  Arrival times are zone-less too, so delays are
-    plain differences whatever the session time zone."""
+    ``yyyy-MM-dd HH:mm:ss`` (or names no real time, such as hour 24 or 30 February).
+
+    The fields are assembled directly, so the result never depends on the
+    session time zone; arrival times are zone-less too, so delays are plain
+    differences.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)).cast("timestamp_ntz")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
+
+    secs = F.substring(c, 18, 2).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
+    return F.when(c.rlike(EVENT_TIME_SHAPE) & (part(18, 2) < 60), made)
+
+
+def hour_start(t: Column) -> Column:
+    """The start of the hour of a zone-less timestamp, computed without a time zone."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def delay_seconds(received: Column, event: Column) -> Column:

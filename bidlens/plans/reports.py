@@ -137,9 +137,9 @@ def region_funnel_hourly(spark: SparkSession, folder: str) -> DataFrame:
     ``hour`` is the request time truncated to the hour; it serves pacing
     (spend per hour against budget) and is the batch form of the hourly stream.
     """
-    from bidlens.operators.quality import event_time
+    from bidlens.operators.quality import event_time, hour_start
 
-    log = ad_log(spark, folder).withColumn("hour", F.date_trunc("hour", event_time()))
+    log = ad_log(spark, folder).withColumn("hour", hour_start(event_time()))
     return fn.funnel(log.filter(F.col("hour").isNotNull()), ["hour", *REGION], "flat")
 
 
