@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlens.functions.text import blank
 from bidlens.operators import funnel as fn
 from bidlens.operators.apps import fill_app_names
+from bidlens.operators.quality import event_time, hour_start
 from bidlens.operators.summaries import count_by_key
 from bidlens.plans.common import ad_log, app_dict
 from bidlens.plans.duck import APP_DICT_CTE, APP_NAMED_CTE, blank_sql, funnel_sql, with_parsed_log
@@ -137,8 +139,6 @@ def region_funnel_hourly(spark: SparkSession, folder: str) -> DataFrame:
     ``hour`` is the request time truncated to the hour; it serves pacing
     (spend per hour against budget) and is the batch form of the hourly stream.
     """
-    from bidlens.operators.quality import event_time, hour_start
-
     log = ad_log(spark, folder).withColumn("hour", hour_start(event_time()))
     return fn.funnel(log.filter(F.col("hour").isNotNull()), ["hour", *REGION], "flat")
 
@@ -149,8 +149,6 @@ def app_name_sources(spark: SparkSession, folder: str) -> DataFrame:
     Shows where the dictionary carries the app report and where names fall
     back to the '其他' label.
     """
-    from bidlens.functions.text import blank
-
     log = ad_log(spark, folder).select(*REGION, "appid", "appname")
     d = app_dict(spark, folder).select("appid", F.lit(True).alias("_in_dict"))
     joined = log.join(d, "appid", "left")
@@ -168,13 +166,11 @@ def log_sql_query(spark: SparkSession, folder: str, sql: str | None = None) -> D
 
     The default statement counts rows and requests per province.
     """
-    from bidlens.sources.sinks import query_log
-
     default = (
         "SELECT provincename, count(*) AS lines, sum(CASE WHEN requestmode = 1 THEN 1 ELSE 0 END) AS requests "
         "FROM log GROUP BY provincename"
     )
-    return query_log(ad_log(spark, folder), sql or default)
+    return sinks.query_log(ad_log(spark, folder), sql or default)
 
 
 # DuckDB statements of what each job returns, over views named like the input tables.
