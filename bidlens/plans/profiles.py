@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,9 @@ def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: s
     """
     cache = refreshed_cache(spark, folder, f"{work_dir}/geo_cache")
     tagged = tag_rows(ad_log(spark, folder), app_dict(spark, folder), stopwords(spark, folder), cache)
-    pr.label_day(pr.user_profiles(tagged), day).write.mode("errorifexists").parquet(f"{work_dir}/day_profiles")
-    new_rows = spark.read.schema(pr.STORE_SCHEMA).parquet(f"{work_dir}/day_profiles")
+    day_path = f"{work_dir}/day_profiles/run-{uuid.uuid4().hex[:12]}"
+    pr.label_day(pr.user_profiles(tagged), day).write.mode("errorifexists").parquet(day_path)
+    new_rows = spark.read.schema(pr.STORE_SCHEMA).parquet(day_path)
     store = ProfileStore(spark, f"{work_dir}/profile_store")
     if not store.exists():
         store.initialise(_store(spark, folder))

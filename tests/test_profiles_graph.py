@@ -114,3 +114,13 @@ def test_profiles_keep_total_weight_whatever_the_partitioning(spark, rows, parts
     a = {(r.user_key, r.tag): r.weight for r in pr.user_profiles(t).collect()}
     b = {(r.user_key, r.tag): r.weight for r in pr.user_profiles(t.repartition(parts)).collect()}
     assert a == b and sum(a.values()) == total
+
+
+def test_daily_profile_job_rerun_leaves_the_same_store(spark, sf0001, tmp_dir):
+    from bidlens.plans.profiles import build_daily_profiles
+
+    first, store = build_daily_profiles(spark, sf0001, "20260307", tmp_dir)
+    once = sorted(tuple(r) for r in store.read().collect())
+    again, store = build_daily_profiles(spark, sf0001, "20260307", tmp_dir)
+    assert sorted(tuple(r) for r in store.read().collect()) == once
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
