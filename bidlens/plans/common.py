@@ -11,7 +11,8 @@ from bidlens.sources.sinks import path_exists
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table(spark, folder, tables.LOG_LINES)
+    """Raw log lines, spread over all cores before any line is split."""
+    return tables.read_spread(spark, folder, tables.LOG_LINES, "line_no")
 
 
 TYPED_LOG = "ad_log"

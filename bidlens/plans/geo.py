@@ -23,7 +23,8 @@ def _cache(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table(spark, folder, tables.GEOCODE_REPLIES)
+    # Each reply body is parsed as JSON; spread them before parsing.
+    return tables.read_spread(spark, folder, tables.GEOCODE_REPLIES, "reply_id")
 
 
 def in_bounds_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,3 +27,24 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over all cores when its scan is narrower.
+
+    A table stored as a few large row groups scans in as many tasks, and
+    the per-row parsing that follows would then run on those few cores
+    only.  Such an input is spread first; hashing ``key`` is deterministic,
+    so a retried task reads the same rows.  A large table has far more scan
+    partitions than the cluster has cores and is returned unchanged, so
+    nothing is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def read_spread(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """``read_table`` followed by ``spread`` on ``key``."""
+    return spread(read_table(spark, folder, name), key)
