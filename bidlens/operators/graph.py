@@ -5,9 +5,20 @@ Components are found with alternating *large-star* and *small-star* steps
 Each step is a grouped minimum and an equi-join over the edge list, so the
 work is spread by vertex; the number of rounds grows with the logarithm of
 the component size rather than with its diameter, so long chains are cheap.
-Every round's edge list is checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor resume from the last round.
-Vertex ids only need to be orderable: numbers and strings both work.
+
+Both steps keep every component connected and orient each edge from its
+smaller id, and a star (a root whose leaves touch nothing else) is their
+fixpoint.  After rounds 1, 4, 16 and 64 the edges of stars that are whole
+components are set aside: their labels are final, and later rounds shuffle only the
+components still being merged.  On a graph of many small groups and a few
+large ones, most edges leave after the first rounds.
+
+Every round's edges are checkpointed to the shared checkpoint folder,
+which cuts the lineage and lets a lost executor resume from the last
+round; the loop stops at the first star forest.  On pruning rounds the
+edges are written there split by whether they are still open, and only
+the open ones are read back.  Vertex ids only need
+to be orderable: numbers and strings both work.
 """
 
 from __future__ import annotations
@@ -15,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.session import checkpoint_root
+from bidlens.session import scratch_dir
+from bidlens.sources.sinks import path_exists
 
 MAX_ROUNDS = 200
 
@@ -61,12 +73,35 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _mark_open(e: DataFrame) -> DataFrame:
+    """``e`` with ``open``: false for the edges of stars that are whole components.
+
+    A vertex is unsettled when it has two parents or is both a root and a
+    leaf.  A star whose root and leaves are all settled touches no other
+    edge, so it is a whole component, its root is the component's smallest
+    id, and no later step changes it.  Every other edge stays open.
+    """
+    ends = e.select(F.col("u").alias("x"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("v").alias("x"), F.lit(1).alias("leaf"))
+    )
+    per_vertex = ends.groupBy("x").agg(F.sum("leaf").alias("parents"), F.min("leaf").alias("as_root"))
+    unsettled = per_vertex.filter(
+        (F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("as_root") == 0))
+    ).select("x")
+    # A star stays open when its root is unsettled or one of its leaves is.
+    open_roots = (
+        unsettled.select(F.col("x").alias("u"))
+        .union(e.join(unsettled, e["v"] == unsettled["x"], "left_semi").select("u"))
+        .distinct()
+        .select("u", F.lit(True).alias("open"))
+    )
+    return e.join(open_roots, "u", "left").select("u", "v", F.coalesce("open", F.lit(False)).alias("open"))
+
+
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge joins a root to a leaf: no leaf has two roots and no root is a leaf.
 
-    Both steps keep every component connected and orient edges from the
-    smaller id, so a star forest is the fixpoint: each star is a whole
-    component and its root is the component's smallest id.  One job.
+    Then each star is a whole component whose root is its smallest id.  One job.
     """
     ends = e.select(F.col("u").alias("x"), F.lit(0).alias("leaf")).unionByName(
         e.select(F.col("v").alias("x"), F.lit(1).alias("leaf"))
@@ -76,6 +111,12 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per_vertex.filter(bad).isEmpty()
 
 
+def _prunes_after(round_no: int) -> bool:
+    # Rounds 1, 4, 16, 64: small components finish in the first rounds, so
+    # early pruning removes most edges while costing a few jobs in all.
+    return round_no in (1, 4, 16, 64)
+
+
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, component)`` for every id of ``vertex_ids`` and of ``edges``.
 
@@ -83,16 +124,30 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
     direction; an isolated vertex labels itself.  Raises
     ``ComponentsDidNotConverge`` if ``max_rounds`` is reached.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    work = scratch_dir(spark, "components")
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    schema = e.schema
+    finished: list[DataFrame] = []
+    for r in range(max_rounds + 1):
         if _is_star_forest(e):
+            finished.append(e)
             break
+        if r == max_rounds:
+            raise ComponentsDidNotConverge(f"no fixpoint after {max_rounds} rounds")
+        if _prunes_after(r):
+            round_dir = f"{work}/round-{r:04d}"
+            _mark_open(e).write.mode("errorifexists").partitionBy("open").parquet(round_dir)
+            if path_exists(spark, f"{round_dir}/open=false"):
+                finished.append(spark.read.schema(schema).parquet(f"{round_dir}/open=false"))
+            # Not a star forest, so some edge is still open.
+            e = spark.read.schema(schema).parquet(f"{round_dir}/open=true")
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise ComponentsDidNotConverge(f"no fixpoint after {max_rounds} rounds")
-    labels = e.select(F.col("v").alias("id"), F.col("u").alias("component")).union(
-        e.select(F.col("u").alias("id"), F.col("u").alias("component"))
+    stars = finished[0]
+    for part in finished[1:]:
+        stars = stars.unionByName(part)
+    labels = stars.select(F.col("v").alias("id"), F.col("u").alias("component")).union(
+        stars.select(F.col("u").alias("id"), F.col("u").alias("component"))
     ).distinct()
     ids = (
         vertex_ids.select("id")
