@@ -92,6 +92,36 @@ def test_components_match_union_find(spark, edges):
     assert got == union_find(41, edges)
 
 
+def test_finished_components_set_aside_match_union_find(spark):
+    # Many pairs and small stars finish in the first rounds and are set
+    # aside, while a shuffled chain and a tree keep merging past round 4.
+    rng = random.Random(11)
+    n = 1200
+    ids = list(range(n))
+    rng.shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(0, 300, 2)]
+    edges += [(ids[300 + 5 * k], ids[300 + 5 * k + j]) for k in range(40) for j in range(1, 5)]
+    edges += [(ids[i], ids[i + 1]) for i in range(500, 900)]
+    edges += [(ids[rng.randrange(900, i)], ids[i]) for i in range(901, 1150)]
+    edges += [(b, a) for a, b in edges[:20]] + edges[:5]
+    rng.shuffle(edges)
+    assert g.MAX_ROUNDS > 4
+    got = components(spark, list(range(n)), edges)
+    assert got == union_find(n, edges)
+
+
+def test_rounds_limit_raises(spark):
+    chain = [(i, i + 1) for i in range(200)]
+    random.Random(5).shuffle(chain)
+    v = spark.createDataFrame([(0,)], "id long")
+    e = spark.createDataFrame(chain, "src long, dst long")
+    try:
+        g.connected_components(v, e, max_rounds=1).collect()
+    except g.ComponentsDidNotConverge:
+        return
+    raise AssertionError("a long chain cannot settle in one round")
+
+
 def test_members_and_sizes(spark):
     v = spark.createDataFrame([(1, "b", None), (2, "a", 30), (3, "b", 20), (9, "z", 1)], "id long, name string, age int")
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (3, 4), (4, 4)], "src long, dst long")
