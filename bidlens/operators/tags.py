@@ -39,8 +39,8 @@ CARRIER_OTHER = "D00030004"
 
 KEYWORD_MIN_LEN = 3
 KEYWORD_MAX_LEN = 8
-# Stop-word sets up to this many words travel to every task as one array
-# value (looked up by scan); larger sets are applied with a join instead.
+# Stop-word sets up to this many distinct words travel to every task as a
+# hashed set; larger sets are applied with a join instead.
 MAX_INLINE_STOPWORDS = 10_000
 
 
@@ -103,10 +103,19 @@ def keyword_candidates(c: Column | str = "keywords") -> Column:
     return F.filter(split_keep_empty(c, "|"), lambda w: (n(w) >= KEYWORD_MIN_LEN) & (n(w) <= KEYWORD_MAX_LEN))
 
 
-def tag_keywords(stop: Column, c: Column | str = "keywords") -> Column:
-    """``K`` + each allowed keyword not in the array ``stop``."""
+def tag_keywords(stop: Sequence[str], c: Column | str = "keywords") -> Column:
+    """``K`` + each allowed keyword not in ``stop`` (a bounded word list).
+
+    With more than a handful of words, Catalyst turns the membership test
+    into a hash-set lookup, so each keyword costs one probe however many
+    stop words there are.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    kept = F.filter(keyword_candidates(c), lambda w: ~F.array_contains(stop, w))
+    words = sorted(set(stop))
+    if words:
+        kept = F.filter(keyword_candidates(c), lambda w: ~w.isin(*words))
+    else:
+        kept = keyword_candidates(c)
     return F.transform(kept, lambda w: F.concat(F.lit("K"), w))
 
 
@@ -157,17 +166,17 @@ def fixed_tags() -> Column:
 def _with_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Add ``_kw``: the keyword tags of each row, stop words removed.
 
-    The stop-word file is a dimension table.  When it is within
-    ``MAX_INLINE_STOPWORDS`` it is folded into one array value by a scalar
-    subquery, evaluated once and shipped with the plan to every task;
-    otherwise the candidate words of each distinct keywords text are
+    The stop-word file is a dimension table.  When it holds at most
+    ``MAX_INLINE_STOPWORDS`` distinct words (read with a limit, so never
+    more than that reaches the driver) they travel with the plan as a
+    hashed set; otherwise the candidate words of each distinct keywords text are
     exploded, anti-joined against the stop words and gathered back per text.
     """
-    size = stopwords.limit(MAX_INLINE_STOPWORDS + 1).count()
-    if size <= MAX_INLINE_STOPWORDS:
-        stop = stopwords.agg(F.coalesce(F.collect_set("word"), _empty())).scalar()
-        with_stop = df.withColumn("_stop", stop)
-        return with_stop.withColumn("_kw", tag_keywords(F.col("_stop"))).drop("_stop")
+    distinct = stopwords.select("word").distinct()
+    small = distinct.limit(MAX_INLINE_STOPWORDS + 1).collect()
+    if len(small) <= MAX_INLINE_STOPWORDS:
+        # A null word matches no keyword, so it is left out of the set.
+        return df.withColumn("_kw", tag_keywords([r.word for r in small if r.word is not None]))
     # A row's keyword tags depend only on its keywords text, so the join path
     # works on the distinct texts and joins the tag lists back by that text.
     texts = df.select(F.col("keywords").alias("_kw_text")).filter(F.length("_kw_text") > 0).distinct()
