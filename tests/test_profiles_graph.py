@@ -47,10 +47,10 @@ def test_upsert_replaces_only_returning_users_of_the_day(spark, tmp_dir):
 RECORDED = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
 
 
-def components(spark, vertices, edges):
+def components(spark, vertices, edges, **kwargs):
     v = spark.createDataFrame([(i,) for i in vertices], "id long")
     e = spark.createDataFrame(edges, "src long, dst long")
-    return {r.id: r.component for r in g.connected_components(v, e).collect()}
+    return {r.id: r.component for r in g.connected_components(v, e, **kwargs).collect()}
 
 
 def test_recorded_graph(spark):
@@ -88,7 +88,8 @@ def union_find(n_ids, edges):
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=60))
 def test_components_match_union_find(spark, edges):
-    got = components(spark, list(range(41)), edges)
+    # Finished components are set aside on every pruning round here.
+    got = components(spark, list(range(41)), edges, prune_min_edges=0)
     assert got == union_find(41, edges)
 
 
@@ -106,8 +107,9 @@ def test_finished_components_set_aside_match_union_find(spark):
     edges += [(b, a) for a, b in edges[:20]] + edges[:5]
     rng.shuffle(edges)
     assert g.MAX_ROUNDS > 4
-    got = components(spark, list(range(n)), edges)
-    assert got == union_find(n, edges)
+    want = union_find(n, edges)
+    assert components(spark, list(range(n)), edges, prune_min_edges=0) == want
+    assert components(spark, list(range(n)), edges, prune_min_edges=len(edges) + 1) == want
 
 
 def test_rounds_limit_raises(spark):
