@@ -191,6 +191,20 @@ def _with_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
     return joined.withColumn("_kw", F.coalesce("_kw", _empty())).drop("_kw_text")
 
 
+# Log columns that ``event_tags`` reads (the device ids, the tagged fields,
+# the coordinates and the line number).
+TAG_INPUT_COLUMNS = [
+    "line_no", "imei", "mac", "idfa", "openudid", "androidid", "adspacetype", "adspacetypename",
+    "adplatformproviderid", "provincename", "cityname", "appid", "appname", "client", "networkmannername",
+    "ispname", "keywords", "longs", "lat",
+]
+
+
+def tag_input(ad_log: DataFrame) -> DataFrame:
+    """Identified rows with only the columns tagging reads."""
+    return filter_identified(ad_log).select(*TAG_INPUT_COLUMNS)
+
+
 def event_tags(
     ad_log: DataFrame,
     app_dict: DataFrame,

@@ -49,16 +49,17 @@ def geo_cache_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return geo.cache_coverage(geo.identified_points(ad_log(spark, folder)), _cache(spark, folder))
 
 
-def refreshed_cache(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+def refreshed_cache(spark: SparkSession, folder: str, table_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Refresh the versioned cache table at ``table_dir`` and return the new version.
 
     The first run starts from the folder's ``geo_cache``; later runs start
     from the current version.  The new version is written beside the old
-    one, so a failed run keeps the old cache current.
+    one, so a failed run keeps the old cache current.  ``log`` is the typed
+    log to take points from (by default the folder's).
     """
     current = sinks.read_current_version(spark, table_dir, GEO_CACHE_SCHEMA)
     cache = current if current is not None else _cache(spark, folder)
-    points = geo.identified_points(ad_log(spark, folder))
+    points = geo.identified_points(log if log is not None else ad_log(spark, folder))
     resolver = geo.stored_answer_resolver(_replies(spark, folder))
     resolved = geo.resolve_missing_cells(points, cache, resolver)
     path = sinks.write_new_version(geo.merge_geo_cache(cache, resolved), table_dir)

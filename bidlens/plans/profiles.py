@@ -11,6 +11,7 @@ from bidlens import tables
 from bidlens.operators import profiles as pr
 from bidlens.operators.segments import tag_segments
 from bidlens.operators.tags import event_tags as tag_rows
+from bidlens.operators.tags import tag_input
 from bidlens.operators.tags import keyword_counts as count_keywords
 from bidlens.plans.common import ad_log, app_dict, stopwords
 from bidlens.plans.duck import tags_ctes, with_parsed_log
@@ -84,8 +85,13 @@ def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: s
     The day's profiles are written once to ``work_dir`` and read back, so
     the tag pipeline runs a single time for both the upsert and the result.
     """
-    cache = refreshed_cache(spark, folder, f"{work_dir}/geo_cache")
-    tagged = tag_rows(ad_log(spark, folder), app_dict(spark, folder), stopwords(spark, folder), cache)
+    # The cache refresh and the tagging both read the log: its identified
+    # rows are parsed once and staged with just the columns they use.
+    staged_path = f"{work_dir}/tag_input/run-{uuid.uuid4().hex[:12]}"
+    tag_input(ad_log(spark, folder)).write.mode("errorifexists").parquet(staged_path)
+    log = spark.read.parquet(staged_path)
+    cache = refreshed_cache(spark, folder, f"{work_dir}/geo_cache", log)
+    tagged = tag_rows(log, app_dict(spark, folder), stopwords(spark, folder), cache)
     day_path = f"{work_dir}/day_profiles/run-{uuid.uuid4().hex[:12]}"
     pr.label_day(pr.user_profiles(tagged), day).write.mode("errorifexists").parquet(day_path)
     new_rows = spark.read.schema(pr.STORE_SCHEMA).parquet(day_path)
