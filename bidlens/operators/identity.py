@@ -84,3 +84,18 @@ def identifier_links(ad_log: DataFrame) -> tuple[DataFrame, DataFrame]:
         .distinct()
     )
     return nodes, links
+
+
+def group_sizes(groups: DataFrame, id_col: str = "identifier", group_col: str = "group_key") -> DataFrame:
+    """Per identity group: its identifiers in all and per kind of device id.
+
+    A device has at most one id of each kind, so a group with many ids of
+    one kind is a hub (a shared or made-up id) that merges unrelated users.
+    Counted with a partial aggregate, so a huge group costs one row per
+    task in the shuffle.
+    """
+    kind = F.substring(F.col(id_col), 1, 2)
+    return groups.groupBy(group_col).agg(
+        F.count("*").alias("identifiers"),
+        *[F.sum(F.when(kind == p, 1).otherwise(0)).cast("long").alias(f"{c}s") for c, p in ID_PREFIXES],
+    )

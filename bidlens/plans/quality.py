@@ -118,6 +118,11 @@ def device_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(F.col("id").alias("identifier"), F.col("component").alias("group_key"))
 
 
+def identity_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers per device identity group, in all and per kind of id."""
+    return identity.group_sizes(device_identity_groups(spark, folder))
+
+
 
 # DuckDB statements of what each job returns, over views named like the input tables.
 REJECTED_LOG_LINES_SQL = (
@@ -202,3 +207,10 @@ DEVICE_IDENTITY_GROUPS_SQL = (
     "WITH RECURSIVE " + PARSED_LOG_CTE + ",\n" + _LINKS_CTE + "\n"
     "SELECT id AS identifier, min(root) AS group_key FROM _walk GROUP BY id"
 )
+IDENTITY_GROUP_SIZES_SQL = (
+    "SELECT group_key, count(*) AS identifiers, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE substr(identifier, 1, 2) = '{p}') AS {c}s" for c, p in identity.ID_PREFIXES
+    )
+    + f" FROM ({DEVICE_IDENTITY_GROUPS_SQL}) GROUP BY group_key"
+)

@@ -46,6 +46,7 @@ PAIRS = [
     (quality.top_devices, quality.TOP_DEVICES_SQL),
     (quality.approx_top_apps, quality.APPROX_TOP_APPS_SQL),
     (quality.device_identity_groups, quality.DEVICE_IDENTITY_GROUPS_SQL),
+    (quality.identity_group_sizes, quality.IDENTITY_GROUP_SIZES_SQL),
     (geo.in_bounds_points, geo.IN_BOUNDS_POINTS_SQL),
     (geo.request_geohash_cells, geo.REQUEST_GEOHASH_CELLS_SQL),
     (geo.request_business_areas, geo.REQUEST_BUSINESS_AREAS_SQL),

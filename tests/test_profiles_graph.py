@@ -156,3 +156,12 @@ def test_daily_profile_job_rerun_leaves_the_same_store(spark, sf0001, tmp_dir):
     again, store = build_daily_profiles(spark, sf0001, "20260307", tmp_dir)
     assert sorted(tuple(r) for r in store.read().collect()) == once
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+
+
+def test_identity_group_sizes_count_ids_per_kind(spark):
+    from bidlens.operators.identity import group_sizes
+
+    rows = [("TMa", "IDx"), ("IDx", "IDx"), ("MCm", "IDx"), ("MCn", "IDx"), ("ADq", "ADq")]
+    groups = spark.createDataFrame(rows, "identifier string, group_key string")
+    got = {r.group_key: tuple(r)[1:] for r in group_sizes(groups).collect()}
+    assert got == {"IDx": (4, 1, 2, 1, 0, 0), "ADq": (1, 0, 0, 0, 0, 1)}
