@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import bpe, html_text, jaccard_join, language, quality, topk, toxicity
+from bidlens.llm import bpe, html_text, jaccard_join, language, mixing, quality, substring_dedup, topk, toxicity
 from bidlens.tables import read_table
 
 
@@ -57,3 +57,14 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near duplicates that every document belongs to."""
     return jaccard_join.link_texts(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages that an earlier document has, where they are and where they stay."""
+    return substring_dedup.removals(substring_dedup.repeated_passages(read_table(spark, folder, "documents")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, probability and draw of every document for tempered source, language and topic shares."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    return mixing.mix(docs).drop("text")
