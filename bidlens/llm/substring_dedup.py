@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
 A passage may start anywhere in a text, so paragraphs are cut by content: a
-24-word piece starts at each word whose hash is the smallest of 26 in a row.
-Any passage of 49 words or more that two documents share holds such a piece,
+20-word piece starts at each word whose hash is the smallest of 31 in a row.
+Any passage of 50 words or more that two documents share holds such a piece,
 the same in both.
 
 Every piece gets as many bands of MinHash values as the wanted recall takes.
@@ -28,7 +28,7 @@ from bidlens.llm.shingles import WIDTH, in_order, mixed, word_hashes
 from bidlens.operators.graph import connected_components
 from bidlens.session import checkpoint_root, scratch_dir
 
-PIECE_WORDS, ANCHOR_WINDOW = 24, 26
+PIECE_WORDS, ANCHOR_WINDOW = 20, 31
 SIMILARITY, RECALL = 0.75, 0.9
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SEEDS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -121,17 +121,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     pieces = spark.read.parquet(work)
     place = F.struct("doc_id", "start")
 
-    # Equal pieces: each points to the first one.  The written firsts let the join split a frequent piece.
-    firsts = pieces.groupBy("key0", "print").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    # Most pieces collide with nothing: keep those whose key two documents have, with little sent for the others.
+    banded = pieces.select("doc_id", "start", "print", F.explode(F.array(*[f"key{b}" for b in range(bands)])).alias("key"))
+    ids = banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Written keys let the join split a frequent one.
+    shared = banded.join(ids.filter("low < high").select("key").checkpoint(), "key").checkpoint()
+
+    # Equal pieces collide in every band; each points to the first of them.
+    firsts = shared.groupBy("key", "print").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
     firsts = firsts.filter("last > first.doc_id").drop("last").checkpoint()
-    equal = pieces.join(firsts, ["key0", "print"]).filter("doc_id > first.doc_id").select(place.alias("piece"), "first").checkpoint()
+    equal = shared.join(firsts, ["key", "print"]).filter("doc_id > first.doc_id").select(place.alias("piece"), "first").distinct().checkpoint()
 
     # Other pieces that collide in a band are held against the band's first.
-    banded = pieces.select("doc_id", "start", "print", F.explode(F.array(*[f"key{b}" for b in range(bands)])).alias("key"))
-    leads = banded.groupBy("key").agg(
-        F.min(F.struct("doc_id", "start", "print")).alias("lead"), F.max("doc_id").alias("last"), F.min("print").alias("low"), F.max("print").alias("high")
-    ).filter("last > lead.doc_id and low <> high").select("key", "lead").checkpoint()
-    near = banded.join(leads, "key").filter("doc_id > lead.doc_id and print <> lead.print").select(
+    leads = shared.groupBy("key").agg(F.min(F.struct("doc_id", "start", "print")).alias("lead")).checkpoint()
+    near = shared.join(leads, "key").filter("doc_id > lead.doc_id and print <> lead.print").select(
         place.alias("piece"), F.struct("lead.doc_id", "lead.start").alias("first")
     ).distinct().join(equal.select("piece"), "piece", "left_anti").checkpoint()
     wanted = near.select("piece.*").union(near.select("first.*")).distinct()

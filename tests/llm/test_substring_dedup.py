@@ -20,7 +20,7 @@ def test_every_copy_of_a_passage_is_found_and_nothing_else(spark):
     found = {x.doc_id: x for x in removals(repeated_passages(df)).collect()}
     assert set(found) - {100} == set(range(3, 30, 3))
     # A piece at the edge may hold a few words beside the passage.
-    assert all(0 in x.kept_in and 24 <= x.n_words <= 70 for i, x in found.items() if i != 100)
+    assert all(0 in x.kept_in and 20 <= x.n_words <= 70 for i, x in found.items() if i != 100)
 
 
 def test_removal_keeps_the_first_copy_and_all_rows(spark):
