@@ -20,7 +20,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,44 +64,68 @@ def _sliding(x: np.ndarray, best) -> np.ndarray:
     return x
 
 
-def _pieces(docs: DataFrame, bands: int) -> DataFrame:
-    """``doc_id, start, print, keys``: a row for each piece, with a key for each band."""
-    span = PIECE_WORDS - WIDTH + 1
-    odd = 2 * np.arange(span, dtype=np.uint64) + np.uint64(1)
+SPAN = PIECE_WORDS - WIDTH + 1
+_ODD = 2 * np.arange(SPAN, dtype=np.uint64) + np.uint64(1)
+# Bits of the fixed-size filter that tells which pieces are to be compared.
+FILTER_BITS = 26
+
+
+def _cut(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start, shingles and fingerprint of every piece in ``rows``."""
+    ids, starts, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, SPAN), np.uint64)]
+    for doc, text in zip(rows["doc_id"], rows["text"]):
+        words = word_hashes(text)
+        at = anchors(words)
+        if len(at):
+            ids.append(np.full(len(at), doc))
+            starts.append(at)
+            sets.append(in_order(words)[at[:, None] + np.arange(SPAN)])
+    own = np.concatenate(sets)
+    whole = mixed((own * _ODD).sum(1, dtype=np.uint64)).astype(np.uint32).view(np.int32)
+    return np.concatenate(ids), np.concatenate(starts), own, whole
+
 
-    def cut(batches):
+def _pieces(docs: DataFrame, bands: int) -> DataFrame:
+    """``doc_id, start, print, key0, ...``: a row for each piece, with a key for each band."""
+    def deal(batches):
         for rows in batches:
-            ids, starts, sets = [], [], []
-            for doc, text in zip(rows["doc_id"], rows["text"]):
-                words = word_hashes(text)
-                at = anchors(words)
-                if len(at):
-                    ids.append(np.full(len(at), doc))
-                    starts.append(at)
-                    sets.append(in_order(words)[at[:, None] + np.arange(span)])
-            if ids:
-                own = np.concatenate(sets)
-                keys = {f"key{b}": (own * _SEEDS[b]).min(1).view(np.int64) for b in range(bands)}
-                whole = mixed((own * odd).sum(1, dtype=np.uint64)).astype(np.uint32).view(np.int32)
-                yield pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(starts), "print": whole} | keys)
-
-    return docs.mapInPandas(cut, "doc_id long, start int, print int, " + ", ".join(f"key{b} long" for b in range(bands)))
-
-
-def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` pieces (``doc_id, start``) with their shingles."""
+            ids, starts, own, whole = _cut(rows)
+            keys = {f"key{b}": (own * _SEEDS[b]).min(1, initial=np.uint64(2**64 - 1)).view(np.int64) for b in range(bands)}
+            yield pd.DataFrame({"doc_id": ids, "start": starts, "print": whole} | keys)
+
+    return docs.mapInPandas(deal, "doc_id long, start int, print int, " + ", ".join(f"key{b} long" for b in range(bands)))
+
+
+def _shingles(docs: DataFrame, prints: DataFrame) -> DataFrame:
+    """``piece, shingles`` of the pieces with these fingerprints, and of a few others.
+
+    The texts are cut again where they are read; a bitmap of fixed size tells
+    which pieces are wanted, so no text is shuffled.
+    """
+    bit = F.col("print").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    words = prints.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, print & 63)")).alias("bits")
+    ).toPandas()
+    marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
     def read(batches):
         for rows in batches:
-            out = []
-            for doc, text, starts in zip(rows["doc_id"], rows["text"], rows["starts"]):
-                words = text.encode().split()
-                for s in starts:
-                    own = in_order(word_hashes(b" ".join(words[s : s + PIECE_WORDS]).decode()))
-                    out.append((doc, int(s), own.view(np.int64).tolist()))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "shingles"])
+            ids, starts, own, whole = _cut(rows)
+            at = whole.view(np.uint32) & np.uint32((1 << FILTER_BITS) - 1)
+            wanted = np.flatnonzero(shared.value[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1))
+            # 32 bits tell the shingles of two pieces apart.
+            short = own[wanted].astype(np.uint32).view(np.int32)
+            yield pd.DataFrame({"doc_id": ids[wanted], "start": starts[wanted], "shingles": list(short)})
+
+    return docs.mapInPandas(read, "doc_id long, start int, shingles array<int>").select(F.struct("doc_id", "start").alias("piece"), "shingles")
+
 
-    starts = wanted.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    return docs.join(starts, "doc_id").mapInPandas(read, "doc_id long, start int, shingles array<long>")
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has written."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -135,10 +159,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Other pieces that collide in a band are held against the band's first.
     leads = shared.groupBy("key").agg(F.min(F.struct("doc_id", "start", "print")).alias("lead")).checkpoint()
     near = shared.join(leads, "key").filter("doc_id > lead.doc_id and print <> lead.print").select(
-        place.alias("piece"), F.struct("lead.doc_id", "lead.start").alias("first")
+        place.alias("piece"), F.struct("lead.doc_id", "lead.start").alias("first"), "print", F.col("lead.print").alias("lead_print")
     ).distinct().join(equal.select("piece"), "piece", "left_anti").checkpoint()
-    wanted = near.select("piece.*").union(near.select("first.*")).distinct()
-    sets = _shingles(docs, wanted).select(place.alias("piece"), "shingles").dropDuplicates(["piece"]).checkpoint()
+    drop_own_folder(spark, work)  # all that is needed of the pieces is in the checkpoints
+    wanted = near.select("piece").union(near.select("first")).distinct()
+    sets = _shingles(docs, near.select("print").union(near.select("lead_print"))).join(wanted, "piece", "left_semi")
+    sets = sets.dropDuplicates(["piece"]).checkpoint()
     both = F.size(F.array_intersect("shingles", "others"))
     alike = near.join(sets, "piece").join(sets.toDF("first", "others"), "first").filter(
         both >= SIMILARITY * F.size(F.array_union("shingles", "others"))
