@@ -67,7 +67,7 @@ def _sliding(x: np.ndarray, best) -> np.ndarray:
 SPAN = PIECE_WORDS - WIDTH + 1
 _ODD = 2 * np.arange(SPAN, dtype=np.uint64) + np.uint64(1)
 # Bits of the fixed-size filter that tells which pieces are to be compared.
-FILTER_BITS = 26
+FILTER_BITS = 25
 
 
 def _cut(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,10 +85,17 @@ def _cut(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return np.concatenate(ids), np.concatenate(starts), own, whole
 
 
+def _in_slices(batches):
+    """``batches`` in slices that bound the memory their pieces take."""
+    for rows in batches:
+        for at in range(0, len(rows), 1000):
+            yield rows.iloc[at : at + 1000]
+
+
 def _pieces(docs: DataFrame, bands: int) -> DataFrame:
     """``doc_id, start, print, key0, ...``: a row for each piece, with a key for each band."""
     def deal(batches):
-        for rows in batches:
+        for rows in _in_slices(batches):
             ids, starts, own, whole = _cut(rows)
             keys = {f"key{b}": (own * _SEEDS[b]).min(1, initial=np.uint64(2**64 - 1)).view(np.int64) for b in range(bands)}
             yield pd.DataFrame({"doc_id": ids, "start": starts, "print": whole} | keys)
@@ -111,7 +118,7 @@ def _shingles(docs: DataFrame, prints: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def read(batches):
-        for rows in batches:
+        for rows in _in_slices(batches):
             ids, starts, own, whole = _cut(rows)
             at = whole.view(np.uint32) & np.uint32((1 << FILTER_BITS) - 1)
             wanted = np.flatnonzero(shared.value[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1))
