@@ -74,7 +74,10 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     def count(batches):
         for rows in batches:
             for name, own in rows.groupby("lang"):
-                grams, times = np.unique(_grams(own["text"])[0], return_counts=True)
+                # Slices of the batch bound the memory that long texts take.
+                parts = [np.unique(_grams(own["text"].iloc[i : i + 500])[0], return_counts=True) for i in range(0, len(own), 500)]
+                grams, where = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                times = np.bincount(where, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
                 yield pd.DataFrame({"lang": name, "gram": grams.astype(np.int64), "n": times})
 
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
