@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidlens.session import checkpoint_root
 
 TEMPER = 0.5
-ROUNDS, CLOSE_ENOUGH = 30, 0.005
+ROUNDS, CLOSE_ENOUGH = 30, 0.01
 MARGINS = ("source", "lang", "topic")
 # A topic for each pattern that a text has; the first that fits counts.
 TOPICS = {"license": "(?i)licen[sc]e", "contact": "@[a-z0-9.-]+[.][a-z]", "list": r"(?m)^\s*[-*|]", "number": "[0-9]{3}"}
@@ -47,25 +47,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``cells`` holds a column for each margin and ``tokens``; a target holds
     the margin's values and their ``share``.  Stops when every share is within
-    half a percent of its target, or after 30 rounds (targets may contradict
+    one percent of its target, or after 30 rounds (targets may contradict
     each other where cells are missing).
     """
     cells = cells.withColumn("weight", F.lit(1.0)).checkpoint()
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     for _ in range(ROUNDS):
-        worst = []
+        off = 0.0
         for margin, target in targets.items():
-            sums = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
-            total = sums.agg(F.sum("now").alias("total"))
-            factor = sums.join(target, sums[margin].eqNullSafe(target[margin])).join(F.broadcast(total)).select(
-                sums[margin].alias("_value"), (F.col("share") * F.col("total") / F.col("now")).alias("_factor")
-            )
-            cells = cells.join(factor, cells[margin].eqNullSafe(factor["_value"])).withColumn("weight", F.col("weight") * F.col("_factor"))
-            cells = cells.withColumn(f"_off_{margin}", F.abs(F.col("_factor") - 1)).drop("_value", "_factor")
-            worst.append(f"_off_{margin}")
-        cells = cells.checkpoint()
-        off = cells.agg(F.max(F.greatest(*worst))).first()[0]
-        cells = cells.drop(*worst)
-        if off is None or off <= CLOSE_ENOUGH:
+            wanted = target.select(F.col(margin).alias("_value"), (F.col("share") * total).alias("_wanted"))
+            sums = cells.groupBy(F.col(margin).alias("_own")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("_now"))
+            factor = sums.join(wanted, F.col("_own").eqNullSafe(F.col("_value"))).select("_own", (F.col("_wanted") / F.col("_now")).alias("_factor"))
+            # Written after each margin: the next one reads the weights twice.
+            cells = cells.join(factor, cells[margin].eqNullSafe(factor["_own"])).withColumn("weight", F.col("weight") * F.col("_factor")).checkpoint()
+            off = max(off, cells.agg(F.max(F.abs(F.col("_factor") - 1))).first()[0] or 0.0)
+            cells = cells.drop("_own", "_factor")
+        if off <= CLOSE_ENOUGH:
             break
     return cells
 
