@@ -3,8 +3,9 @@
 Documents fall into cells of source, language and topic.  Raking scales the
 cells' token weights until the corpus has the wanted share of each source,
 each language and each topic at once, with the cells otherwise as they were.
-A document is then kept with its cell's weight as probability, on one scale
-for all cells: the cell that is wanted most keeps all of its documents.
+The weights leave the corpus its size, so a weight below 1 is the probability
+with which the cell's documents are kept.  Cells that should grow keep all of
+theirs; ``weight`` tells how often a trainer would repeat them.
 
 Without stated targets, shares are tempered: each is the present share to the
 power of 0.5, which lifts small sources and lowers those that dominate.
@@ -81,8 +82,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, text: str
     cells = docs.groupBy(*MARGINS).agg(F.sum(words).cast("double").alias("tokens")).filter("tokens > 0").checkpoint()
     targets = targets or {m: tempered(cells, m).checkpoint() for m in MARGINS}
     weights = rake(cells, targets)
-    top = weights.agg(F.max("weight").alias("_top"))
-    weights = weights.join(F.broadcast(top)).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", (F.col("weight") / F.col("_top")).alias("probability"))
+    weights = weights.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", F.least("weight", F.lit(1.0)).alias("probability"))
     same = [docs[m].eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
     out = docs.join(weights, same, "left").drop(*[f"_{m}" for m in MARGINS])
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
