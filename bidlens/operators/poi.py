@@ -29,7 +29,7 @@ def first_area_report(replies: DataFrame) -> DataFrame:
     Answers with no POI, or whose first POI has no district name, are left out.
     """
     ok = successful_replies(replies)
-    pois = F.col("reply.regeocode.pois")
+    pois = F.col("reply.pois")
     first = F.get(pois, 0)["businessarea"]
     return ok.select(
         "reply_id", first.alias("businessarea"), F.size(pois).cast("int").alias("poi_count")
@@ -38,14 +38,14 @@ def first_area_report(replies: DataFrame) -> DataFrame:
 
 def poi_area_counts(replies: DataFrame) -> DataFrame:
     """POIs per district over all successful answers."""
-    pois = successful_replies(replies).select(F.explode("reply.regeocode.pois").alias("p"))
+    pois = successful_replies(replies).select(F.explode("reply.pois").alias("p"))
     named = pois.select(F.col("p.businessarea").alias("businessarea")).filter(_named(F.col("businessarea")))
     return named.groupBy("businessarea").agg(F.count("*").alias("poi_count"))
 
 
 def poi_type_counts(replies: DataFrame) -> DataFrame:
     """Occurrences of every category level of the POIs' ``type`` paths."""
-    pois = successful_replies(replies).select(F.explode("reply.regeocode.pois").alias("p"))
+    pois = successful_replies(replies).select(F.explode("reply.pois").alias("p"))
     parts = pois.filter(F.col("p.type").isNotNull()).select(
         F.explode(split_drop_trailing(F.col("p.type"), ";")).alias("poi_type")
     )

@@ -121,6 +121,31 @@ def test_reply_outcomes_and_areas(spark):
     assert outcomes == {"success": 2, "other": 1, "missing": 1, "malformed": 1}
 
 
+def test_only_real_strings_count_in_mixed_lists(spark):
+    # Replies made up for this test: values of other JSON types where strings belong.
+    pois = [{"businessarea": "A", "type": []}, "x", {"businessarea": 12, "type": 7}, {"businessarea": {}, "type": {}},
+            {"businessarea": [], "type": "food;;cafe;"}, {"type": ""}, {"businessarea": "A", "type": ";"}]
+    bodies = [
+        json.dumps({"status": 1, "regeocode": {"pois": pois}}),
+        json.dumps({"status": "1", "regeocode": {"pois": pois[2:]}}),
+        json.dumps({"status": "1", "regeocode": {"pois": {}, "addressComponent": []}}),
+    ]
+    r = replies_df(spark, bodies)
+    assert [(x.reply_id, x.businessarea, x.poi_count) for x in poi.first_area_report(r).collect()] == [(0, "A", 7)]
+    assert [tuple(x) for x in poi.poi_area_counts(r).collect()] == [("A", 3)]
+    assert sorted(tuple(x) for x in poi.poi_type_counts(r).collect()) == [("", 4), ("cafe", 2), ("food", 2)]
+
+
+def test_a_body_is_valid_only_as_a_whole(spark):
+    good = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"n"},{"name":5},"m"]}}}'
+    broken = [good + " x", good + "]", good + "}", good + ",1", good + ',"a":1', good.replace('"', "'"), "", " "]
+    r = replies_df(spark, [good, f" {good}\n", "[]", '"x"', "null", '{"status":[]}', *broken])
+    outcomes = {x.outcome: x.replies for x in poi.reply_status_counts(r).collect()}
+    assert outcomes == {"success": 2, "missing": 3, "other": 1, "malformed": len(broken)}
+    areas = [x.areas for x in poi.reply_business_areas(r).orderBy("reply_id").collect()]
+    assert areas == [["n"], ["n"]] + [[]] * (4 + len(broken))
+
+
 def test_second_refresh_only_asks_for_empty_or_unanswered_cells(spark, sf0001):
     from bidlens import tables
     from bidlens.plans.common import ad_log
