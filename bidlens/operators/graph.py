@@ -8,7 +8,7 @@ the component size rather than with its diameter, so long chains are cheap.
 
 Both steps keep every component connected and orient each edge from its
 smaller id, and a star (a root whose leaves touch nothing else) is their
-fixpoint.  After rounds 1, 4, 16 and 64, when the open edge list is large,
+fixpoint.  On request, after rounds 1, 4, 16 and 64,
 the edges of stars that are whole components are set aside: their labels are final, and later rounds shuffle only the
 components still being merged.  On a graph of many small groups and a few
 large ones, most edges leave after the first rounds.
@@ -30,9 +30,6 @@ from bidlens.session import scratch_dir
 from bidlens.sources.sinks import path_exists
 
 MAX_ROUNDS = 200
-# Setting finished stars aside costs a few jobs per pruning round; that pays
-# off once the open edge list is large, so smaller lists skip it.
-PRUNE_MIN_EDGES = 1_000_000
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -121,14 +118,15 @@ def _prunes_after(round_no: int) -> bool:
 
 
 def connected_components(
-    vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, prune_min_edges: int = PRUNE_MIN_EDGES
+    vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, set_aside: bool = False
 ) -> DataFrame:
     """``(id, component)`` for every id of ``vertex_ids`` and of ``edges``.
 
     ``component`` is the smallest id in the vertex's component, ignoring edge
-    direction; an isolated vertex labels itself.  Finished components are
-    set aside on pruning rounds when at least ``prune_min_edges`` edges are
-    open.  Raises ``ComponentsDidNotConverge`` if ``max_rounds`` is reached.
+    direction; an isolated vertex labels itself.  ``set_aside`` takes finished
+    components out after some rounds: it costs a few jobs and pays on graphs of
+    very many small groups and a few large ones.  The labels are the same.
+    Raises ``ComponentsDidNotConverge`` if ``max_rounds`` is reached.
     """
     spark = edges.sparkSession
     work = scratch_dir(spark, "components")
@@ -141,7 +139,7 @@ def connected_components(
             break
         if r == max_rounds:
             raise ComponentsDidNotConverge(f"no fixpoint after {max_rounds} rounds")
-        if _prunes_after(r) and (prune_min_edges <= 0 or e.count() >= prune_min_edges):
+        if set_aside and _prunes_after(r):
             round_dir = f"{work}/round-{r:04d}"
             _mark_open(e).write.mode("errorifexists").partitionBy("open").parquet(round_dir)
             if path_exists(spark, f"{round_dir}/open=false"):
@@ -186,12 +184,9 @@ def component_members(vertices: DataFrame, components: DataFrame) -> DataFrame:
 def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:
     """Per component: its vertex count and the number of edge rows inside it."""
     sizes = components.groupBy("component").agg(F.count("*").alias("vertices"))
-    edge_rows = (
-        edges.select(F.col("src").alias("id"))
-        .join(components, "id")
-        .groupBy("component")
-        .agg(F.count("*").alias("edge_rows"))
-    )
+    # Counted by source first, so a hub is one row of the join.
+    per_source = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"))
+    edge_rows = per_source.join(components, "id").groupBy("component").agg(F.sum("n").alias("edge_rows"))
     return sizes.join(edge_rows, "component", "left").select(
         "component", "vertices", F.coalesce("edge_rows", F.lit(0)).cast("long").alias("edge_rows")
     )

@@ -31,7 +31,11 @@ def user_profiles(tagged: DataFrame) -> DataFrame:
     Tags are exploded to rows and counted with a partial aggregate, so a
     user with very many lines is combined within each task first.
     """
-    rows = tagged.select("user_key", F.explode("tags").alias("tag"))
+    return count_tags(tagged.select("user_key", F.explode("tags").alias("tag")))
+
+
+def count_tags(rows: DataFrame) -> DataFrame:
+    """Weight per user and tag name from ``(user_key, tag)`` rows."""
     return rows.groupBy("user_key", "tag").agg(F.count("*").alias("weight"))
 
 

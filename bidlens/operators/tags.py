@@ -20,8 +20,7 @@ from bidlens.functions.text import blank, split_keep_empty
 from bidlens.operators.apps import fill_app_names
 from bidlens.operators.geo import with_cell_areas
 from bidlens.operators.identity import filter_identified, user_key
-
-
+from bidlens.session import checkpoint_root
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
@@ -39,9 +38,6 @@ CARRIER_OTHER = "D00030004"
 
 KEYWORD_MIN_LEN = 3
 KEYWORD_MAX_LEN = 8
-# Stop-word sets up to this many distinct words travel to every task as a
-# hashed set; larger sets are applied with a join instead.
-MAX_INLINE_STOPWORDS = 10_000
 
 
 def _one(c: Column) -> Column:
@@ -166,28 +162,21 @@ def fixed_tags() -> Column:
 def _with_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Add ``_kw``: the keyword tags of each row, stop words removed.
 
-    The stop-word file is a dimension table.  When it holds at most
-    ``MAX_INLINE_STOPWORDS`` distinct words (read with a limit, so never
-    more than that reaches the driver) they travel with the plan as a
-    hashed set; otherwise the candidate words of each distinct keywords text are
-    exploded, anti-joined against the stop words and gathered back per text.
+    A row's keyword tags depend only on its keywords text.  The candidate words
+    of each distinct text are anti-joined with the stop words and gathered per
+    text, so a list is as long as one text allows.
     """
-    distinct = stopwords.select("word").distinct()
-    small = distinct.limit(MAX_INLINE_STOPWORDS + 1).collect()
-    if len(small) <= MAX_INLINE_STOPWORDS:
-        # A null word matches no keyword, so it is left out of the set.
-        return df.withColumn("_kw", tag_keywords([r.word for r in small if r.word is not None]))
-    # A row's keyword tags depend only on its keywords text, so the join path
-    # works on the distinct texts and joins the tag lists back by that text.
+    checkpoint_root(df.sparkSession)
     texts = df.select(F.col("keywords").alias("_kw_text")).filter(F.length("_kw_text") > 0).distinct()
-    words = (
-        texts.select("_kw_text", F.posexplode(keyword_candidates("_kw_text")).alias("_pos", "word"))
-        .join(stopwords.select("word").distinct(), "word", "left_anti")
+    words = texts.select("_kw_text", F.posexplode(keyword_candidates("_kw_text")).alias("_pos", "word"))
+    lists = (
+        remove_stopwords(words, stopwords)
         .groupBy("_kw_text")
         .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_w"))
         .select("_kw_text", F.transform("_w", lambda e: F.concat(F.lit("K"), e["word"])).alias("_kw"))
+        .checkpoint()  # written lists let the join split a frequent text
     )
-    joined = df.join(words, df["keywords"] == words["_kw_text"], "left")
+    joined = df.join(lists, df["keywords"] == lists["_kw_text"], "left")
     return joined.withColumn("_kw", F.coalesce("_kw", _empty())).drop("_kw_text")
 
 
@@ -205,6 +194,33 @@ def tag_input(ad_log: DataFrame) -> DataFrame:
     return filter_identified(ad_log).select(*TAG_INPUT_COLUMNS)
 
 
+def _keyed_rows(ad_log: DataFrame, app_dict: DataFrame, geo_cache: DataFrame) -> DataFrame:
+    """Rows with a user key, their app name filled and their cell's districts."""
+    rows = filter_identified(ad_log).withColumn("user_key", user_key()).filter(F.col("user_key").isNotNull())
+    return with_cell_areas(fill_app_names(rows, app_dict), geo_cache)
+
+
+def user_tags(ad_log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame) -> DataFrame:
+    """``user_key, tag``: a row for each tag that ``event_tags`` lists.
+
+    For counting, where the order within a line does not matter: stop words
+    leave by one anti join with a static table, in batches and in streams.
+    """
+    rows = _keyed_rows(ad_log, app_dict, geo_cache)
+    # Tags that are no keywords never match; the user's key deals them out evenly.
+    plain = F.transform(
+        F.concat(fixed_tags(), tag_business_areas()),
+        lambda t: F.struct(t.alias("tag"), F.col("user_key").alias("_word"), F.lit(False).alias("_is_keyword")),
+    )
+    keywords = F.transform(
+        keyword_candidates(),
+        lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), w.alias("_word"), F.lit(True).alias("_is_keyword")),
+    )
+    tags = rows.select("user_key", F.inline(F.concat(plain, keywords)))
+    stop = stopwords.select(F.col("word").alias("_stop")).distinct()
+    return tags.join(stop, F.col("_is_keyword") & (F.col("_word") == F.col("_stop")), "left_anti").select("user_key", "tag")
+
+
 def event_tags(
     ad_log: DataFrame,
     app_dict: DataFrame,
@@ -218,9 +234,6 @@ def event_tags(
     Rows whose ids are all blank (no user key) are dropped.  District tags
     come from ``geo_cache`` for in-bounds rows only.
     """
-    rows = filter_identified(ad_log).withColumn("user_key", user_key()).filter(F.col("user_key").isNotNull())
-    rows = fill_app_names(rows, app_dict)
-    rows = with_cell_areas(rows, geo_cache)
-    rows = _with_keyword_tags(rows, stopwords)
+    rows = _with_keyword_tags(_keyed_rows(ad_log, app_dict, geo_cache), stopwords)
     tags = F.concat(fixed_tags(), F.col("_kw"), tag_business_areas(), *[F.coalesce(t, _empty()) for t in extra_taggers])
     return rows.select(*keep, "user_key", tags.alias("tags"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens import tables
-from bidlens.sources.ad_log import parse_ad_log, read_ad_log, write_ad_log
+from bidlens.sources.ad_log import parse_ad_log, write_ad_log
 from bidlens.sources.dictionaries import load_app_dict, load_stopwords
-from bidlens.sources.sinks import path_exists
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,23 +18,16 @@ TYPED_LOG = "ad_log"
 
 
 def ad_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed log of a dataset folder.
-
-    When the folder holds an ingested ``ad_log.parquet`` table (see
-    ``ingest_log``), it is read directly, so every report reads only the
-    typed columns it needs; otherwise the raw lines are parsed on the fly.
-    """
-    typed = tables.table_path(folder, TYPED_LOG)
-    if path_exists(spark, typed):
-        return read_ad_log(spark, typed)
+    """The typed log of a dataset folder, parsed from all of its raw lines."""
     return parse_ad_log(log_lines(spark, folder))
 
 
 def ingest_log(spark: SparkSession, folder: str, out_path: str | None = None) -> str:
     """Parse the folder's raw lines once into a typed Parquet table; return its path.
 
-    Run it once per delivery so that the reports scan typed, column-pruned
-    Parquet instead of splitting every line again.
+    For callers who apply many operators to one delivery: ``read_ad_log`` scans
+    the table column by column instead of splitting every line again.  It holds
+    the lines of this moment; the jobs keep reading the raw lines.
     """
     out_path = out_path or tables.table_path(folder, TYPED_LOG)
     write_ad_log(parse_ad_log(log_lines(spark, folder)), out_path)

@@ -11,12 +11,13 @@ from bidlens import tables
 from bidlens.operators import profiles as pr
 from bidlens.operators.segments import tag_segments
 from bidlens.operators.tags import event_tags as tag_rows
-from bidlens.operators.tags import tag_input
+from bidlens.operators.tags import tag_input, user_tags
 from bidlens.operators.tags import keyword_counts as count_keywords
 from bidlens.plans.common import ad_log, app_dict, stopwords
 from bidlens.plans.duck import tags_ctes, with_parsed_log
 from bidlens.plans.geo import REFRESHED_CACHE_CTES, refreshed_cache
 from bidlens.session import scratch_dir
+from bidlens.sources.sinks import remove_own_folder
 from bidlens.sources.store import ProfileStore
 
 DEFAULT_DAY = "20260307"
@@ -42,7 +43,9 @@ def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_profiles_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Tag weights per user over the whole log, with the geo cache as given."""
-    return pr.user_profiles(event_tags(spark, folder))
+    return pr.count_tags(
+        user_tags(ad_log(spark, folder), app_dict(spark, folder), stopwords(spark, folder), _geo_cache(spark, folder))
+    )
 
 
 def user_profiles_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,14 +94,13 @@ def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: s
     tag_input(ad_log(spark, folder)).write.mode("errorifexists").parquet(staged_path)
     log = spark.read.parquet(staged_path)
     cache = refreshed_cache(spark, folder, f"{work_dir}/geo_cache", log)
-    tagged = tag_rows(log, app_dict(spark, folder), stopwords(spark, folder), cache)
+    tags = user_tags(log, app_dict(spark, folder), stopwords(spark, folder), cache)
     day_path = f"{work_dir}/day_profiles/run-{uuid.uuid4().hex[:12]}"
-    pr.label_day(pr.user_profiles(tagged), day).write.mode("errorifexists").parquet(day_path)
+    pr.label_day(pr.count_tags(tags), day).write.mode("errorifexists").parquet(day_path)
     new_rows = spark.read.schema(pr.STORE_SCHEMA).parquet(day_path)
-    store = ProfileStore(spark, f"{work_dir}/profile_store")
-    if not store.exists():
-        store.initialise(_store(spark, folder))
+    store = ProfileStore(spark, f"{work_dir}/profile_store", _store(spark, folder))
     store.upsert(new_rows, day)
+    remove_own_folder(spark, staged_path)
     return new_rows.select("user_key", "tag", "weight", "day"), store
 
 

@@ -64,11 +64,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the calling run has written itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
 def _version_dirs(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """``(version, committed)`` for every ``v=<n>`` folder of ``table_dir``."""
     fs, hpath = _fs(spark, table_dir)

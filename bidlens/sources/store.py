@@ -1,57 +1,46 @@
-"""The profile store: a Parquet table of ``(user_key, tag, weight)`` per ``day``.
-
-The table is partitioned by ``day``, so reading or replacing one day
-touches only that day's folder.  An upsert first writes the merged day to
-a staging folder (the merge reads the live day, and a plan must never
-overwrite its own input), then replaces just that day's partition with a
-dynamic partition overwrite.  A failure before the final commit leaves the
-old store as it was.
+"""The profile store: ``(user_key, tag, weight)`` rows per ``day``.
+
+Days that were never upserted are read from the ``base`` table, where they
+stay.  An upsert writes the merged day as a new version in that day's own
+folder, and the version counts once Spark has committed it.  No other day is
+copied, and a write that fails at any point leaves the day as it was.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators.profiles import STORE_SCHEMA, merged_day
-from bidlens.sources.sinks import path_exists
+from bidlens.sources.sinks import current_version_path, list_folders, write_new_version
+
+DAY_PREFIX = "day-"
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = (spark.createDataFrame([], STORE_SCHEMA) if base is None else base).select(*STORE_SCHEMA.names)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def _day_folder(self, day: str) -> str:
+        return f"{self.path}/{DAY_PREFIX}{day}"
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Create the store from existing ``(user_key, day, tag, weight)`` rows."""
-        rows.select(*STORE_SCHEMA.names).write.mode("errorifexists").partitionBy("day").parquet(self.path)
+    def _versions(self) -> dict[str, str]:
+        """Path of the current version of every upserted day."""
+        days = [name.removeprefix(DAY_PREFIX) for name in list_folders(self.spark, self.path) if name.startswith(DAY_PREFIX)]
+        found = {day: current_version_path(self.spark, self._day_folder(day)) for day in days}
+        return {day: path for day, path in found.items() if path}
 
     def read(self) -> DataFrame:
-        # The explicit schema keeps ``day`` a string: inference would read 20260301 as a number.
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path).select(*STORE_SCHEMA.names)
+        """All ``(user_key, day, tag, weight)`` rows as they are now."""
+        versions = self._versions()
+        if not versions:
+            return self.base
+        upserted = self.spark.read.schema(STORE_SCHEMA).parquet(*versions.values())
+        return self.base.filter(~F.col("day").isin(*versions)).unionByName(upserted)
 
     def upsert(self, new_rows: DataFrame, day: str) -> None:
         """Replace each returning user's rows for ``day`` with ``new_rows``; keep all else."""
-        new_day = new_rows.filter(F.col("day") == day)
-        merged = merged_day(self.read().filter(F.col("day") == day), new_day)
-        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy("day").parquet(staging)
-        staged = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
-        self._remove_own(staging)
-
-    def _remove_own(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hpath, True)
+        of_day = F.col("day") == day
+        write_new_version(merged_day(self.read().filter(of_day), new_rows.filter(of_day)), self._day_folder(day))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from bidlens.operators import funnel as fn
 from bidlens.operators import profiles as pr
 from bidlens.operators.quality import event_time, is_late
-from bidlens.operators.tags import event_tags
+from bidlens.operators.tags import user_tags
 from bidlens.plans.duck import with_parsed_log
 from bidlens.sources.ad_log import LOG_LINE_SCHEMA, parse_ad_log
 from bidlens.streaming.changelog import COMPACT_EVERY, read_latest, run_changelog
@@ -52,8 +52,7 @@ def hourly_count_updates(lines: DataFrame, late_after_seconds: int = 3600) -> Da
 
 def profile_updates(lines: DataFrame, app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame) -> DataFrame:
     """Tag weights per user and tag; the side tables are static and joined per batch."""
-    tagged = event_tags(parse_ad_log(lines), app_dict, stopwords, geo_cache)
-    return pr.user_profiles(tagged)
+    return pr.count_tags(user_tags(parse_ad_log(lines), app_dict, stopwords, geo_cache))
 
 
 REGION_KEYS = ["provincename", "cityname"]
@@ -63,21 +62,24 @@ FUNNEL_COLUMNS = [
 
 
 def run_region_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Process newly arrived lines into the region funnel changelog; return the current result."""
-    run_changelog(region_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint, REGION_KEYS, compact_every)
+                             compact_every: int = COMPACT_EVERY, files_per_batch: int | None = None) -> DataFrame:
+    """Process newly arrived lines into the region funnel changelog; return the current result.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    run_changelog(region_funnel_updates(log_line_stream(spark, source, files_per_batch)), out, checkpoint, REGION_KEYS, compact_every)
     return read_latest(spark, out, REGION_KEYS)
 
 
 def run_app_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          compact_every: int = COMPACT_EVERY) -> DataFrame:
-    run_changelog(app_funnel_updates(log_line_stream(spark, source, 2)), out, checkpoint, ["appname"], compact_every)
+                          compact_every: int = COMPACT_EVERY, files_per_batch: int | None = None) -> DataFrame:
+    run_changelog(app_funnel_updates(log_line_stream(spark, source, files_per_batch)), out, checkpoint, ["appname"], compact_every)
     return read_latest(spark, out, ["appname"])
 
 
 def run_hourly_request_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              compact_every: int = COMPACT_EVERY) -> DataFrame:
-    run_changelog(hourly_count_updates(log_line_stream(spark, source, 2)), out, checkpoint, ["window_start"],
+                              compact_every: int = COMPACT_EVERY, files_per_batch: int | None = None) -> DataFrame:
+    run_changelog(hourly_count_updates(log_line_stream(spark, source, files_per_batch)), out, checkpoint, ["window_start"],
                   compact_every)
     return read_latest(spark, out, ["window_start"])
 
@@ -85,8 +87,9 @@ def run_hourly_request_counts(spark: SparkSession, source: str, out: str, checkp
 def run_profiles_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame, compact_every: int = COMPACT_EVERY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    stream = profile_updates(log_line_stream(spark, source, 2), app_dict, stopwords, geo_cache)
+    stream = profile_updates(log_line_stream(spark, source, files_per_batch), app_dict, stopwords, geo_cache)
     run_changelog(stream, out, checkpoint, ["user_key", "tag"], compact_every)
     return read_latest(spark, out, ["user_key", "tag"])
 

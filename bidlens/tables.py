@@ -21,6 +21,9 @@ GRAPH_VERTICES = "graph_vertices"
 GRAPH_EDGES = "graph_edges"
 
 
+SPREAD_GAIN = 4
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -35,12 +38,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A table stored as a few large row groups scans in as many tasks, and
     the per-row parsing that follows would then run on those few cores
     only.  Such an input is spread first; hashing ``key`` is deterministic,
-    so a retried task reads the same rows.  A large table has far more scan
-    partitions than the cluster has cores and is returned unchanged, so
-    nothing is shuffled at scale.
+    so a retried task reads the same rows.  Spreading pays when it keeps at
+    least ``SPREAD_GAIN`` times as many cores busy; a table with more scan
+    partitions than that is returned unchanged, so no large table is shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * SPREAD_GAIN > cores:
         return df
     return df.repartition(cores, key)
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,8 +34,7 @@ def test_render_and_maps(spark):
 
 def test_upsert_replaces_only_returning_users_of_the_day(spark, tmp_dir):
     rows = [("u1", "d1", "t", 1), ("u1", "d1", "old", 1), ("u2", "d1", "t", 2), ("u1", "d2", "t", 3)]
-    store = ProfileStore(spark, f"{tmp_dir}/store")
-    store.initialise(spark.createDataFrame(rows, pr.STORE_SCHEMA))
+    store = ProfileStore(spark, f"{tmp_dir}/store", spark.createDataFrame(rows, pr.STORE_SCHEMA))
     new = spark.createDataFrame([("u1", "d1", "new", 5)], pr.STORE_SCHEMA)
     store.upsert(new, "d1")
     once = sorted(tuple(r) for r in store.read().collect())
@@ -44,6 +44,16 @@ def test_upsert_replaces_only_returning_users_of_the_day(spark, tmp_dir):
     assert dict(store.read().dtypes)["day"] == "string"
 
 
+def test_failed_upsert_keeps_the_day(spark, tmp_dir):
+    store = ProfileStore(spark, f"{tmp_dir}/store", spark.createDataFrame([("u1", "d1", "t", 1)], pr.STORE_SCHEMA))
+    store.upsert(spark.createDataFrame([("u2", "d1", "t", 2)], pr.STORE_SCHEMA), "d1")
+    before = sorted(tuple(r) for r in store.read().collect())
+    bad = spark.createDataFrame([("u1", "d1", "t", 5)], pr.STORE_SCHEMA).withColumn("weight", F.raise_error(F.lit("lost")).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        store.upsert(bad, "d1")
+    assert sorted(tuple(r) for r in store.read().collect()) == before == [("u1", "d1", "t", 1), ("u2", "d1", "t", 2)]
+
+
 RECORDED = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
 
 
@@ -89,7 +99,7 @@ def union_find(n_ids, edges):
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=60))
 def test_components_match_union_find(spark, edges):
     # Finished components are set aside on every pruning round here.
-    got = components(spark, list(range(41)), edges, prune_min_edges=0)
+    got = components(spark, list(range(41)), edges, set_aside=True)
     assert got == union_find(41, edges)
 
 
@@ -108,8 +118,8 @@ def test_finished_components_set_aside_match_union_find(spark):
     rng.shuffle(edges)
     assert g.MAX_ROUNDS > 4
     want = union_find(n, edges)
-    assert components(spark, list(range(n)), edges, prune_min_edges=0) == want
-    assert components(spark, list(range(n)), edges, prune_min_edges=len(edges) + 1) == want
+    assert components(spark, list(range(n)), edges, set_aside=True) == want
+    assert components(spark, list(range(n)), edges) == want
 
 
 def test_rounds_limit_raises(spark):

@@ -22,12 +22,13 @@ def test_typed_log_round_trip(spark, tmp_dir):
         write_ad_log(log, f"{tmp_dir}/log")
 
 
-def test_ingested_table_is_preferred(spark, tmp_dir):
-    lines_df(spark, [record(requestmode=1), record(requestmode=3)]).write.parquet(f"{tmp_dir}/bid_log_lines.parquet")
-    parsed = rows_of(ad_log(spark, tmp_dir).collect())
-    ingest_log(spark, tmp_dir)
-    assert "Generate" not in ad_log(spark, tmp_dir)._jdf.queryExecution().executedPlan().toString()
-    assert rows_of(ad_log(spark, tmp_dir).collect()) == parsed
+def test_lines_appended_after_an_ingest_are_read(spark, tmp_dir):
+    path = f"{tmp_dir}/bid_log_lines.parquet"
+    lines_df(spark, [record(requestmode=1), record(requestmode=3)]).write.parquet(path)
+    typed = ingest_log(spark, tmp_dir)
+    assert rows_of(read_ad_log(spark, typed).collect()) == rows_of(ad_log(spark, tmp_dir).collect())
+    lines_df(spark, [record(requestmode=2)]).write.mode("append").parquet(path)
+    assert sorted(r.requestmode for r in ad_log(spark, tmp_dir).collect()) == [1, 2, 3]
 
 
 def test_json_report_single_file_and_no_overwrite(spark, tmp_dir):

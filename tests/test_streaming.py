@@ -1,7 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from bidlens.operators import funnel as fn
 from bidlens.sources.ad_log import parse_ad_log
+from bidlens.sources.dictionaries import load_app_dict
 from bidlens.streaming import jobs
 from bidlens.streaming.changelog import BASE_DIR
 from tests.helpers import T0, lines_df, record, rows_of
@@ -44,3 +47,18 @@ def test_hourly_counts_leave_out_late_and_unreadable_lines(spark, tmp_dir):
     got = jobs.run_hourly_request_counts(spark, f"{src}/slice-*/*.parquet", f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
     rows = [(r.window_start, r.requests, r.shows, r.clicks) for r in got.collect()]
     assert rows == [(dt.datetime(2026, 3, 1, 0, 0), 1, 1, 0)]
+
+
+def test_profile_stream_with_many_stop_words(spark, tmp_dir):
+    """Made-up lines in two arrivals; more stop words than a plan could hold as constants."""
+    src, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    stop = spark.range(10_001).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"))
+    apps = load_app_dict(spark.createDataFrame([(1, "1\tShop\tc\td\ta1")], "line_no long, value string"), order_by="line_no")
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+    run = lambda: jobs.run_profiles_stream(spark, f"{src}/slice-*/*.parquet", out, ckpt, apps, stop, cache)
+    arrivals(spark, f"{src}/slice-0", 0, [record(imei="x", appid="a1", keywords="w77|good|good"), record(keywords="good")])
+    run()
+    arrivals(spark, f"{src}/slice-1", 10, [record(imei="x", appid="a1", keywords="w10000|good|w10001")])
+    weights = {r.tag: r.weight for r in run().filter("user_key = 'TMx'").collect()}
+    assert {t: n for t, n in weights.items() if t.startswith("K")} == {"Kgood": 3, "Kw10001": 1}
+    assert weights["AppShop"] == 2

@@ -64,10 +64,7 @@ def test_out_of_box_row_has_no_district_tags(spark):
     assert "A区" not in got[0][1]
 
 
-def test_large_stopword_sets_use_the_join_path(spark, monkeypatch):
-    from bidlens.operators import tags as tg
-
-    monkeypatch.setattr(tg, "MAX_INLINE_STOPWORDS", 0)
+def test_keyword_order_repeats_and_stop_words(spark):
     got = tags_of(spark, [record(imei="x", keywords="abc|电视剧|abcd|abc"), record(imei="y", keywords="")])
     assert [t for t in got[0][1] if t.startswith("K")] == ["Kabc", "Kabcd", "Kabc"]
     assert not [t for t in got[1][1] if t.startswith("K")]
