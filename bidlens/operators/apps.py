@@ -16,8 +16,9 @@ def fill_app_names(ad_log: DataFrame, app_dict: DataFrame, out_col: str = "app_n
 
     ``app_dict`` has one row per ``appid`` (``load_app_dict``), so the left
     join keeps every log row exactly once.  The dictionary is a dimension
-    table; adaptive execution broadcasts it when its measured size allows
-    and otherwise shuffles both sides with skew splitting of hot app ids.
+    table that adaptive execution broadcasts when its measured size allows.
+    Store a dictionary too large for that before the join: Spark splits a hot
+    app id only when the other side is not an aggregate on the same key.
     """
     d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     joined = ad_log.join(d, ad_log["appid"] == d["_dict_appid"], "left")
