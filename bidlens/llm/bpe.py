@@ -30,6 +30,8 @@ END_OF_TEXT = "<|endoftext|>"
 PIECE_CHARS = 16_384
 # Tokens that a window must share with a side before it counts as agreeing.
 AGREE = 8
+# Rows whose tokens are handed back together.
+SLICE_ROWS = 500
 
 
 class ByteBpe:
@@ -128,9 +130,11 @@ def encode_texts(docs: DataFrame, text: str = "text", ranks_file: str | None = N
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = load_bpe(ranks_file or default_ranks_file())
-        for rows in batches:
-            rows["token_ids"] = [bpe.encode(x).astype(np.int32) for x in rows[text].fillna("")]
-            yield rows
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):  # bounds the ids held at a time
+                rows = batch.iloc[at : at + SLICE_ROWS].copy()
+                rows["token_ids"] = [bpe.encode(x).astype(np.int32) for x in rows[text].fillna("")]
+                yield rows
 
     docs = docs.drop("token_ids")
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
