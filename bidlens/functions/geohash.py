@@ -73,3 +73,18 @@ def with_geohash(df: DataFrame, lat: str, lon: str, out_col: str = "geohash", pr
     if when is not None:
         code = F.when(when, code)
     return out.withColumn(out_col, code).drop("_gh_xe", "_gh_ye", "_gh_x", "_gh_y")
+
+
+def with_neighbours(df: DataFrame, lat: str, lon: str, out_col: str = "neighbour", precision: int = 6) -> DataFrame:
+    """A row for each cell that touches the cell of ``(lat, lon)`` by an edge or a corner.
+
+    Cells go around the globe at the date line and end at the poles.
+    """
+    lon_bits, lat_bits = _bits(precision)
+    x = _corrected(F.col(lon), _estimate(F.col(lon), -180.0, 180.0, lon_bits), -180.0, 180.0, lon_bits)
+    y = _corrected(F.col(lat), _estimate(F.col(lat), -90.0, 90.0, lat_bits), -90.0, 90.0, lat_bits)
+    steps = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j])
+    near = df.withColumn("_gh_x", x).withColumn("_gh_y", y).withColumn("_gh_step", F.explode(steps))
+    near = near.withColumn("_gh_x", F.pmod(F.col("_gh_x") + F.col("_gh_step.x"), F.lit(1 << lon_bits)))
+    near = near.withColumn("_gh_y", F.col("_gh_y") + F.col("_gh_step.y")).filter(F.col("_gh_y").between(0, (1 << lat_bits) - 1))
+    return near.withColumn(out_col, _chars(F.col("_gh_x"), F.col("_gh_y"), precision)).drop("_gh_x", "_gh_y", "_gh_step")

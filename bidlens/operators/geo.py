@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.columns import with_computed_once
-from bidlens.functions.geohash import with_geohash
+from bidlens.functions.geohash import with_geohash, with_neighbours
 from bidlens.functions.numbers import parse_double
 from bidlens.operators.identity import user_key
 from bidlens.sources.geocode import business_areas, parse_geocode_replies
@@ -96,6 +96,17 @@ def stored_answer_resolver(replies: DataFrame):
     return resolve
 
 
+def neighbour_resolver(geo_cache: DataFrame):
+    """A resolver that answers a cell with the sorted district names of the eight cells around it."""
+    known = geo_cache.select(F.col("geohash").alias("neighbour"), F.explode("areas").alias("area")).filter("area is not null")
+
+    def resolve(cells: DataFrame) -> DataFrame:
+        near = with_neighbours(cells.select("geohash", "lon_deg", "lat_deg"), "lat_deg", "lon_deg")
+        return near.join(known, "neighbour", "left").groupBy("geohash").agg(F.sort_array(F.collect_set("area")).alias("areas"))
+
+    return resolve
+
+
 def resolve_missing_cells(points: DataFrame, geo_cache: DataFrame, resolver) -> DataFrame:
     """``(geohash, areas)`` answers for the cells that need geocoding.
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from bidlens import tables
 from bidlens.operators import geo, poi
 from bidlens.plans.common import ad_log
-from bidlens.session import scratch_dir
+from bidlens.session import checkpoint_root, scratch_dir
 from bidlens.plans.duck import REPLIES_CTE, SUCCESS_SQL, USER_KEY_SQL, points_ctes, with_parsed_log
 from bidlens.sources import sinks
 
@@ -49,19 +49,23 @@ def geo_cache_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return geo.cache_coverage(geo.identified_points(ad_log(spark, folder)), _cache(spark, folder))
 
 
-def refreshed_cache(spark: SparkSession, folder: str, table_dir: str, log: DataFrame | None = None) -> DataFrame:
+def refreshed_cache(spark: SparkSession, folder: str, table_dir: str, log: DataFrame | None = None, resolver=None) -> DataFrame:
     """Refresh the versioned cache table at ``table_dir`` and return the new version.
 
     The first run starts from the folder's ``geo_cache``; later runs start
     from the current version.  The new version is written beside the old
     one, so a failed run keeps the old cache current.  ``log`` is the typed
-    log to take points from (by default the folder's).
+    log to take points from (by default the folder's).  ``resolver`` answers
+    the missing cells (see ``geo.resolve_missing_cells``; by default from the
+    folder's stored answers) and is asked once per cell.
     """
     current = sinks.read_current_version(spark, table_dir, GEO_CACHE_SCHEMA)
     cache = current if current is not None else _cache(spark, folder)
     points = geo.identified_points(log if log is not None else ad_log(spark, folder))
-    resolver = geo.stored_answer_resolver(_replies(spark, folder))
-    resolved = geo.resolve_missing_cells(points, cache, resolver)
+    resolver = resolver or geo.stored_answer_resolver(_replies(spark, folder))
+    checkpoint_root(spark)
+    # Written out: the merge reads the answers twice, and a resolver may be paid per cell.
+    resolved = geo.resolve_missing_cells(points, cache, resolver).checkpoint()
     path = sinks.write_new_version(geo.merge_geo_cache(cache, resolved), table_dir)
     return spark.read.schema(GEO_CACHE_SCHEMA).parquet(path)
 
@@ -71,6 +75,12 @@ def geo_cache_refresh(spark: SparkSession, folder: str, table_dir: str | None =
     return refreshed_cache(spark, folder, table_dir or scratch_dir(spark, "geo-cache"))
 
 
+def geo_cache_own_resolver(spark: SparkSession, folder: str, table_dir: str | None = None, resolver=None) -> DataFrame:
+    """The geo cache refreshed through the caller's resolver; by default neighbouring cells answer."""
+    resolver = resolver or geo.neighbour_resolver(_cache(spark, folder))
+    return refreshed_cache(spark, folder, table_dir or scratch_dir(spark, "geo-cache"), resolver=resolver)
+
+
 def reply_business_areas(spark: SparkSession, folder: str) -> DataFrame:
     return poi.reply_business_areas(_replies(spark, folder))
 
