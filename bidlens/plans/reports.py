@@ -64,9 +64,16 @@ def region_group_total(spark: SparkSession, folder: str) -> DataFrame:
     return per_region.agg(F.count("*").alias("groups"), F.coalesce(F.sum("counts"), F.lit(0)).cast("long").alias("lines"))
 
 
-def region_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat-rule funnel per province and city (append it with ``sinks.write_report_jdbc``)."""
-    return fn.region_funnel(ad_log(spark, folder), "flat")
+def region_funnel_report(spark: SparkSession, folder: str, append=None) -> DataFrame:
+    """Flat-rule funnel per province and city.
+
+    ``append`` is called once with the report, to add it to a store of the
+    caller's, for example ``lambda r: sinks.write_report_jdbc(r, url, table)``.
+    """
+    report = fn.region_funnel(ad_log(spark, folder), "flat")
+    if append is not None:
+        append(report)
+    return report
 
 
 def region_funnel_nested_report(spark: SparkSession, folder: str) -> DataFrame:
