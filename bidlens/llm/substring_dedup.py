@@ -1,193 +1,131 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
-
-A passage may start anywhere in a text, so paragraphs are cut by content: a
-20-word piece starts at each word whose hash is the smallest of 31 in a row.
-Any passage of 50 words or more that two documents share holds such a piece,
-the same in both.
-
-Every piece gets as many bands of MinHash values as the wanted recall takes.
-Pieces that collide with the first piece of a band are compared with it:
-equal pieces by a fingerprint, others by the exact Jaccard similarity of their
-5-word shingles.  Connected components of the verified pairs are the repeated
-passages; each stays where it occurs first, by document id, and its other
-occurrences are the removals.
+"""Passages that repeat across documents, found by every run of 20 words.
+
+Each run of 20 words is hashed and dealt to tasks by ranges of the hash.  A
+task knows all documents that have a run, so it tells where each run occurs
+first, by document id, and which later occurrences repeat it.  Neighbouring
+runs that repeat neighbouring places make one passage, so a passage of 20
+words or more is found from its first word to its last.
+
+Each passage stays where it occurs first, and its other occurrences are the
+removals.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.shingles import WIDTH, in_order, mixed, word_hashes
-from bidlens.operators.graph import connected_components
-from bidlens.session import checkpoint_root, scratch_dir
+from bidlens.llm.shingles import mixed, word_hashes
 
-PIECE_WORDS, ANCHOR_WINDOW = 20, 31
-SIMILARITY, RECALL = 0.75, 0.9
+RUN_WORDS = 20
+# Runs of one range of hashes, about; a task sorts that many.
+RANGE_RUNS = 3_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_SEEDS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
-
-
-def bands_for(recall: float = RECALL, similarity: float = SIMILARITY) -> int:
-    """Bands of one MinHash value that find pairs of ``similarity`` with probability ``recall``."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
-
-
-def anchors(words: np.ndarray) -> np.ndarray:
-    """Where the pieces of a text with these word hashes start."""
-    places = len(words) - PIECE_WORDS + 1
-    if places < 1:
-        return np.zeros(0, np.int64)
-    # Hashes of three words in a row: frequent words alone would be anchors everywhere.
-    h = mixed(words[:places] + words[1 : places + 1] * _SEEDS[0] + words[2 : places + 2] * _SEEDS[1])
-    if places <= ANCHOR_WINDOW:
-        return np.array([int(h.argmin())])
-    low = _sliding(h, np.minimum)
-    # A place starts a piece if it is the smallest of some window that holds it.
-    edge = np.zeros(ANCHOR_WINDOW - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), np.maximum) == h)
-
-
-def _sliding(x: np.ndarray, best) -> np.ndarray:
-    """``best`` of each ``ANCHOR_WINDOW`` values in a row, by doubling the width."""
-    width = 1
-    while width < ANCHOR_WINDOW:
-        step = min(width, ANCHOR_WINDOW - width)
-        x = best(x[:-step], x[step:])
-        width += step
-    return x
-
-
-SPAN = PIECE_WORDS - WIDTH + 1
-_ODD = 2 * np.arange(SPAN, dtype=np.uint64) + np.uint64(1)
-# Bits of the fixed-size filter that tells which pieces are to be compared.
-FILTER_BITS = 25
-
-
-def _cut(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start, shingles and fingerprint of every piece in ``rows``."""
-    ids, starts, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, SPAN), np.uint64)]
-    for doc, text in zip(rows["doc_id"], rows["text"]):
-        words = word_hashes(text)
-        at = anchors(words)
-        if len(at):
-            ids.append(np.full(len(at), doc))
-            starts.append(at)
-            sets.append(in_order(words)[at[:, None] + np.arange(SPAN)])
-    own = np.concatenate(sets)
-    whole = mixed((own * _ODD).sum(1, dtype=np.uint64)).astype(np.uint32).view(np.int32)
-    return np.concatenate(ids), np.concatenate(starts), own, whole
-
-
-def _in_slices(batches):
-    """``batches`` in slices that bound the memory their pieces take."""
-    for rows in batches:
-        for at in range(0, len(rows), 1000):
-            yield rows.iloc[at : at + 1000]
-
-
-def _pieces(docs: DataFrame, bands: int) -> DataFrame:
-    """``doc_id, start, print, key0, ...``: a row for each piece, with a key for each band."""
-    def deal(batches):
-        for rows in _in_slices(batches):
-            ids, starts, own, whole = _cut(rows)
-            keys = {f"key{b}": (own * _SEEDS[b]).min(1, initial=np.uint64(2**64 - 1)).view(np.int64) for b in range(bands)}
-            yield pd.DataFrame({"doc_id": ids, "start": starts, "print": whole} | keys)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
-    return docs.mapInPandas(deal, "doc_id long, start int, print int, " + ", ".join(f"key{b} long" for b in range(bands)))
 
+def run_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of each ``RUN_WORDS`` words in a row, as differences of one running sum."""
+    n = len(words) - RUN_WORDS + 1
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    powers = lambda base, k: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(k - 1, base, np.uint64)]), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words)), dtype=np.uint64)])
+    return mixed(mixed((sums[RUN_WORDS:] - sums[:n]) * powers(_INVERSE, n)))
 
-def _shingles(docs: DataFrame, prints: DataFrame) -> DataFrame:
-    """``piece, shingles`` of the pieces with these fingerprints, and of a few others.
 
-    The texts are cut again where they are read; a bitmap of fixed size tells
-    which pieces are wanted, so no text is shuffled.
-    """
-    bit = F.col("print").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = prints.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, print & 63)")).alias("bits")
-    ).toPandas()
-    marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
+def _blobs(columns: dict[str, tuple[np.ndarray, str]], group: np.ndarray, groups: int, name: str) -> pd.DataFrame:
+    """A row for each group that occurs, with its part of every column as bytes."""
+    order = np.argsort(group, kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(groups + 1))
+    used = np.flatnonzero(np.diff(bounds))
+    out = {name: used.astype(np.int32)}
+    for column, (values, kind) in columns.items():
+        values = values[order].astype(kind)
+        out[column] = [values[bounds[g] : bounds[g + 1]].tobytes() for g in used]
+    return pd.DataFrame(out)
 
-    def read(batches):
-        for rows in _in_slices(batches):
-            ids, starts, own, whole = _cut(rows)
-            at = whole.view(np.uint32) & np.uint32((1 << FILTER_BITS) - 1)
-            wanted = np.flatnonzero(shared.value[at >> np.uint32(6)] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1))
-            # 32 bits tell the shingles of two pieces apart.
-            short = own[wanted].astype(np.uint32).view(np.int32)
-            yield pd.DataFrame({"doc_id": ids[wanted], "start": starts[wanted], "shingles": list(short)})
 
-    return docs.mapInPandas(read, "doc_id long, start int, shingles array<int>").select(F.struct("doc_id", "start").alias("piece"), "shingles")
+def _whole(rows: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column]), kind)
 
 
-def drop_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run has written."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+def _repeated_runs(docs: DataFrame, ranges: int) -> DataFrame:
+    """``bucket`` of documents with their repeated runs: document, start, and where the run occurs first."""
+    def deal(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 4000):  # bounds the memory that the hashes take
+                rows = batch.iloc[at : at + 4000]
+                words = [word_hashes(x) for x in rows["text"]]
+                sizes = np.array([len(w) for w in words])
+                h = run_hashes(np.concatenate(words))
+                doc = np.repeat(np.arange(len(words)), sizes)[: len(h)]
+                start = np.arange(len(h)) - (np.cumsum(sizes) - sizes)[doc]
+                inside = start + RUN_WORDS <= sizes[doc]
+                h, doc, start = h[inside], doc[inside], start[inside]
+                yield _blobs({
+                    # 48 bits tell the runs of a range apart.  Halves of little variety compress well.
+                    "hashes": (h & np.uint64(0xFFFFFFFF), "<u4"), "more": (h >> np.uint64(32) & np.uint64(0xFFFF), "<u2"),
+                    "docs": (rows["doc_id"].to_numpy(np.int64)[doc], "<i8"), "low": (start & 0xFFFF, "<u2"), "high": (start >> 16, "<u2"),
+                }, ((h >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64), ranges, "range")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        key = _whole(rows, "hashes", "<u4") | _whole(rows, "more", "<u2").astype(np.uint64) << np.uint64(32)
+        order = np.argsort(key)
+        new = np.concatenate([[True], np.diff(key[order]) != 0])
+        several = ~(new & np.append(new[1:], True))
+        at = order[several]
+        doc, key = _whole(rows, "docs", "<i8")[at], key[at]
+        start = _whole(rows, "low", "<u2")[at] | _whole(rows, "high", "<u2")[at].astype(np.int64) << 16
+        order = np.lexsort([start, doc, key])
+        doc, start, key = doc[order], start[order], key[order]
+        first = np.flatnonzero(np.concatenate([[True], np.diff(key) != 0])[: len(key)])
+        first = np.repeat(first, np.diff(np.append(first, len(key))))
+        later = doc > doc[first]
+        first = first[later]
+        return _blobs(
+            {"docs": (doc[later], "<i8"), "starts": (start[later], "<i4"), "kept_in": (doc[first], "<i8"), "kept_at": (start[first], "<i4")},
+            (mixed(doc[later].view(np.uint64)) % np.uint64(ranges)).astype(np.int64), ranges, "bucket",
+        )
+
+    dealt = docs.mapInPandas(deal, "range int, hashes binary, more binary, docs binary, low binary, high binary")
+    return dealt.groupBy("range").applyInPandas(compare, "bucket int, docs binary, starts binary, kept_in binary, kept_at binary")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end, kept_in``: pieces (in words) that an earlier document has too.
+    """``doc_id, start, end, kept_in``: passages (in words) that an earlier document has too.
 
     ``docs`` holds ``doc_id`` and ``text``; rows with a null in either are left
-    out, and of rows that share an id one is read.  ``kept_in`` is the document
-    where the passage occurs first.
+    out, and rows that share an id count as one document.  ``kept_in`` is the
+    document where the passage occurs first.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    bands = bands_for()
-    # Written out once: the texts are cut once, and a lost executor does not bring that back.
-    work = scratch_dir(spark, "pieces")
-    _pieces(docs, bands).write.parquet(work)
-    pieces = spark.read.parquet(work)
-    place = F.struct("doc_id", "start")
-
-    # Most pieces collide with nothing: keep those whose key two documents have, with little sent for the others.
-    banded = pieces.select("doc_id", "start", "print", F.explode(F.array(*[f"key{b}" for b in range(bands)])).alias("key"))
-    ids = banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    # Written keys let the join split a frequent one.
-    shared = banded.join(ids.filter("low < high").select("key").checkpoint(), "key").checkpoint()
-
-    # Equal pieces collide in every band; each points to the first of them.
-    firsts = shared.groupBy("key", "print").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.filter("last > first.doc_id").drop("last").checkpoint()
-    equal = shared.join(firsts, ["key", "print"]).filter("doc_id > first.doc_id").select(place.alias("piece"), "first").distinct().checkpoint()
-
-    # Other pieces that collide in a band are held against the band's first.
-    leads = shared.groupBy("key").agg(F.min(F.struct("doc_id", "start", "print")).alias("lead")).checkpoint()
-    near = shared.join(leads, "key").filter("doc_id > lead.doc_id and print <> lead.print").select(
-        place.alias("piece"), F.struct("lead.doc_id", "lead.start").alias("first"), "print", F.col("lead.print").alias("lead_print")
-    ).distinct().join(equal.select("piece"), "piece", "left_anti").checkpoint()
-    drop_own_folder(spark, work)  # all that is needed of the pieces is in the checkpoints
-    wanted = near.select("piece").union(near.select("first")).distinct()
-    sets = _shingles(docs, near.select("print").union(near.select("lead_print"))).join(wanted, "piece", "left_semi")
-    sets = sets.dropDuplicates(["piece"]).checkpoint()
-    both = F.size(F.array_intersect("shingles", "others"))
-    alike = near.join(sets, "piece").join(sets.toDF("first", "others"), "first").filter(
-        both >= SIMILARITY * F.size(F.array_union("shingles", "others"))
-    ).select(F.col("first").alias("src"), F.col("piece").alias("dst")).checkpoint()
-
-    # Equal pieces share the component of their first.
-    parts = connected_components(alike.select(F.col("src").alias("id")).limit(0), alike)
-    own = equal.join(parts, equal["first"] == parts["id"], "left").select("piece", F.coalesce("component", "first").alias("component"))
-    found = own.unionByName(parts.select(F.col("id").alias("piece"), "component")).filter("piece.doc_id <> component.doc_id")
-    return found.select(
-        "piece.doc_id", "piece.start", (F.col("piece.start") + PIECE_WORDS).alias("end"), F.col("component.doc_id").alias("kept_in")
-    )
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def passages(rows: pd.DataFrame) -> pd.DataFrame:
+        doc, start = _whole(rows, "docs", "<i8"), _whole(rows, "starts", "<i4").astype(np.int64)
+        kept_in, kept_at = _whole(rows, "kept_in", "<i8"), _whole(rows, "kept_at", "<i4").astype(np.int64)
+        # Runs on one diagonal are next to each other in both documents.
+        order = np.lexsort([start, kept_at - start, kept_in, doc])
+        doc, start, kept_in, kept_at = doc[order], start[order], kept_in[order], kept_at[order]
+        same = lambda x, step: x[1:] == x[:-1] + step
+        new = np.flatnonzero(np.concatenate([[True], ~(same(doc, 0) & same(kept_in, 0) & same(start, 1) & same(kept_at, 1))]))
+        end = start[np.append(new[1:], len(start)) - 1] + RUN_WORDS
+        return pd.DataFrame({"doc_id": doc[new], "start": start[new], "end": end, "kept_in": kept_in[new]})
+
+    # A word takes about six bytes.
+    runs = _repeated_runs(docs, int(chars // (6 * RANGE_RUNS)) + 8)
+    return runs.groupBy("bucket").applyInPandas(passages, "doc_id long, start int, end int, kept_in long")
 
 
 def removals(passages: DataFrame) -> DataFrame:
-    """``doc_id, spans, kept_in, n_words``: each document's repeated pieces merged into spans of words."""
+    """``doc_id, spans, kept_in, n_words``: each document's repeated passages merged into spans of words."""
     # An empty list has no last element to look at; ``get`` gives null for it.
     last = lambda out: F.get(out, F.size(out) - 1)
     merge = F.aggregate(

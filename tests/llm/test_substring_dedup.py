@@ -23,6 +23,15 @@ def test_every_copy_of_a_passage_is_found_and_nothing_else(spark):
     assert all(0 in x.kept_in and 20 <= x.n_words <= 70 for i, x in found.items() if i != 100)
 
 
+def test_passages_are_found_from_end_to_end(spark):
+    # Word lists made up for this test.
+    p, q, r = ([f"{x}{i}" for i in range(60)] for x in "pqr")
+    texts = [p, [*q, "end"], ["x", *p[:50], "y"], ["x", *q, "y"], r, [*r[:20], "x", *p[5:25]], ["z", *p[10:29], "z"]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {x.doc_id: ([tuple(s) for s in x.spans], x.kept_in) for x in removals(repeated_passages(df)).collect()}
+    assert found == {2: ([(1, 51)], [0]), 3: ([(1, 61)], [1]), 5: ([(0, 20), (21, 41)], [0, 4])}
+
+
 def test_removal_keeps_the_first_copy_and_all_rows(spark):
     df, passage = made_up(spark)
     before, after = ({x.doc_id: x.text for x in d.collect()} for d in (df, without_repeats(df)))
