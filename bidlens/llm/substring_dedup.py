@@ -6,6 +6,12 @@ first, by document id, and which later occurrences repeat it.  Neighbouring
 runs that repeat neighbouring places make one passage, so a passage of 20
 words or more is found from its first word to its last.
 
+Near copies are found by the same runs: texts of 50 words or more whose 5-word
+shingles have a Jaccard similarity of 0.75 share 20 words in a row somewhere,
+because every change between shared runs costs several shingles.  Changed words
+between two repeated stretches belong to the passage if the whole, from one
+stretch to the other, is as similar as that.
+
 Each passage stays where it occurs first, and its other occurrences are the
 removals.
 """
@@ -20,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.shingles import mixed, word_hashes
+from bidlens.llm.shingles import WIDTH, mixed, word_hashes
 
-RUN_WORDS = 20
+RUN_WORDS, SIMILARITY = 20, 0.75
 # Runs of one range of hashes, about; a task sorts that many.
 RANGE_RUNS = 3_000_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +104,31 @@ def _repeated_runs(docs: DataFrame, ranges: int) -> DataFrame:
     return dealt.groupBy("range").applyInPandas(compare, "bucket int, docs binary, starts binary, kept_in binary, kept_at binary")
 
 
+def join_stretches(doc: np.ndarray, start: np.ndarray, end: np.ndarray, kept_in: np.ndarray, kept_at: np.ndarray) -> np.ndarray:
+    """Whether each stretch belongs to one passage with the next, changed words between them included.
+
+    Stretches are equal words in ``doc`` and ``kept_in``, sorted by both and by
+    ``start``.  With ``s`` shared shingles and ``a`` and ``b`` others on the two
+    sides, the similarity is enough if ``(1 - SIMILARITY) * s >= SIMILARITY * (a + b)``.
+    So each stretch adds to a sum and each gap takes from it, and a gap is
+    inside a passage if the best sums up to it and from it on outweigh it.
+    """
+    gain = (1 - SIMILARITY) * (end - start - WIDTH + 1)
+    gap, kept_gap = start[1:] - end[:-1], kept_at[1:] - (kept_at + end - start)[:-1]
+    cost = SIMILARITY * (np.maximum(gap, 0) + np.maximum(kept_gap, 0) + 2 * (WIDTH - 1))
+    apart = (doc[1:] != doc[:-1]) | (kept_in[1:] != kept_in[:-1]) | (kept_gap <= -RUN_WORDS)
+    cost = np.where(apart, np.inf, cost)
+
+    def best(gain, cost):
+        out, now = [], 0.0
+        for g, c in zip(gain.tolist(), [np.inf, *cost.tolist()]):
+            now = g + max(0.0, now - c)
+            out.append(now)
+        return np.array(out)
+
+    return best(gain, cost)[:-1] + best(gain[::-1], cost[::-1])[::-1][1:] >= cost
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end, kept_in``: passages (in words) that an earlier document has too.
 
@@ -117,7 +148,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         same = lambda x, step: x[1:] == x[:-1] + step
         new = np.flatnonzero(np.concatenate([[True], ~(same(doc, 0) & same(kept_in, 0) & same(start, 1) & same(kept_at, 1))]))
         end = start[np.append(new[1:], len(start)) - 1] + RUN_WORDS
-        return pd.DataFrame({"doc_id": doc[new], "start": start[new], "end": end, "kept_in": kept_in[new]})
+        doc, start, kept_in, kept_at = doc[new], start[new], kept_in[new], kept_at[new]
+        order = np.lexsort([start, kept_in, doc])
+        doc, start, end, kept_in, kept_at = doc[order], start[order], end[order], kept_in[order], kept_at[order]
+        first = np.flatnonzero(np.concatenate([[True], ~join_stretches(doc, start, end, kept_in, kept_at)]))
+        return pd.DataFrame({"doc_id": doc[first], "start": start[first], "end": np.maximum.reduceat(end, first), "kept_in": kept_in[first]})
 
     # A word takes about six bytes.
     runs = _repeated_runs(docs, int(chars // (6 * RANGE_RUNS)) + 8)
