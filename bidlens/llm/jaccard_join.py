@@ -244,8 +244,8 @@ def link_texts(docs: DataFrame) -> DataFrame:
     # A word takes about six bytes, and half of the shingles are counted.
     found = _support(known, int(chars // (12 * RANGE_SHINGLES)) + 8)
     sizes = found.groupBy("doc_id", "print").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("shared").alias("shared")).checkpoint()
-    # Equal sets are one node, named after its smallest document.
-    nodes = sizes.groupBy("print").agg(F.min("doc_id").alias("node"), F.max("n").alias("n"), F.max("seen").alias("seen"), F.max("shared").alias("shared"))
+    # Equal sets are one node, named after its smallest document.  Each range credits one of them, not always the same.
+    nodes = sizes.groupBy("print").agg(F.min("doc_id").alias("node"), F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("shared").alias("shared"))
     able = nodes.filter(F.col("seen") - F.col("shared") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).select("node", "print")
 
     def sets(batches):

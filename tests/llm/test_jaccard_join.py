@@ -60,3 +60,20 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b"), (None, "a b")], "doc_id long, text string")
     assert sorted((x.doc_id or 0, x.component_id or 0) for x in link_texts(df).collect()) == [(0, 0), (1, 1), (1, 1), (2, 1)]
     assert link_texts(df.limit(0)).count() == 0
+
+
+def test_copies_credited_in_different_ranges_keep_their_links(spark, monkeypatch):
+    support = jaccard_join._support
+
+    def other_order(docs, ranges):
+        """Support as counted when the copies of a text reach each range in another order."""
+        found = support(docs, ranges).toPandas()
+        copies = found.groupby("print")["doc_id"].unique()
+        moved = found[found["shared"] > 0].copy()
+        moved["doc_id"] = [int(copies[p][k % len(copies[p])]) for p, k in zip(moved["print"], moved.groupby("print").cumcount())]
+        return spark.createDataFrame([*found.assign(shared=0).itertuples(index=False, name=None), *moved.itertuples(index=False, name=None)],
+                                     "doc_id long, print long, n long, seen long, shared long")
+
+    monkeypatch.setattr(jaccard_join, "_support", other_order)
+    words = [f"w{k}" for k in range(200)]
+    check(spark, [(i, " ".join(words)) for i in range(4)] + [(9, " ".join([*words[:100], "changed", *words[101:]]))])
