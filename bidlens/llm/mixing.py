@@ -3,9 +3,9 @@
 Documents fall into cells of source, language and topic.  Raking scales the
 cells' token weights until the corpus has the wanted share of each source,
 each language and each topic at once, with the cells otherwise as they were.
-The weights leave the corpus its size, so a weight below 1 is the probability
-with which the cell's documents are kept.  Cells that should grow keep all of
-theirs; ``weight`` tells how often a trainer would repeat them.
+The weights leave the corpus its size.  A document is sampled as many times as
+the whole part of its cell's weight says, and once more with the rest as the
+probability, so cells that should grow repeat their documents.
 
 Without stated targets, shares are tempered: each is the present share to the
 power of 0.5, which lifts small sources and lowers those that dominate.
@@ -69,15 +69,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, text: str = "text") -> DataFrame:
-    """``docs`` with ``topic``, ``weight``, ``probability`` and ``sampled``; every row stays.
+    """``docs`` with ``topic``, ``weight``, ``probability``, ``copies`` and ``sampled``; every row stays.
 
+    ``copies`` is how often the sample holds the document, ``sampled`` whether
+    it does, and ``probability`` how likely that was.
     Tokens are counted as words.  Null sources and languages are values of
     their own.  Documents without words weigh as much as their cell, and a
     cell without any word keeps all of its documents.  Columns of these names
     are replaced; rows with a null ``doc_id`` share one draw.
     """
     checkpoint_root(docs.sparkSession)
-    docs = with_topic(docs.drop("topic", "weight", "probability", "sampled"), text)
+    docs = with_topic(docs.drop("topic", "weight", "probability", "copies", "sampled"), text)
     words = F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))) + 1, F.lit(0))
     cells = docs.groupBy(*MARGINS).agg(F.sum(words).cast("double").alias("tokens")).filter("tokens > 0").checkpoint()
     targets = targets or {m: tempered(cells, m).checkpoint() for m in MARGINS}
@@ -86,4 +88,12 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, text: str
     same = [docs[m].eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
     out = docs.join(weights, same, "left").drop(*[f"_{m}" for m in MARGINS])
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return out.withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn("sampled", draw < F.col("probability"))
+    weight = F.coalesce("weight", F.lit(1.0))
+    copies = F.floor(weight) + (draw < weight - F.floor(weight)).cast("long")
+    return out.withColumn("probability", F.coalesce("probability", F.lit(1.0))).withColumn("copies", copies).withColumn("sampled", F.col("copies") > 0)
+
+
+def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` samples them, so that their tokens have the target shares."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return mix(docs, targets).withColumn("_copy", copies).select(*docs.columns)

@@ -35,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample with tempered shares of sources, languages and topics."""
-    return mixing.mix(docs).filter("sampled").select(*docs.columns)
+    """A sample with tempered shares of sources, languages and topics; small ones repeat their documents."""
+    return mixing.sample(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

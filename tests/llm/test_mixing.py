@@ -1,4 +1,4 @@
-from bidlens.llm.mixing import MARGINS, mix, rake
+from bidlens.llm.mixing import MARGINS, mix, rake, sample
 
 
 def test_raked_cells_have_the_target_shares(spark):
@@ -23,3 +23,14 @@ def test_sampling_follows_probabilities_and_keeps_every_row(spark):
         assert abs(sum(r.sampled for r in own) / len(own) - own[0].probability) < 0.05
     assert mix(spark.createDataFrame([], "doc_id long, source string, lang string, text string")).count() == 0
     assert set(MARGINS) <= set(out[0].asDict())
+
+
+def test_sampled_rows_have_the_target_shares(spark):
+    rows = [(i, "big" if i % 10 else "small", "en", "some plain words here") for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    drawn = sample(df)
+    assert drawn.columns == df.columns
+    sources = [r.source for r in drawn.collect()]
+    # Shares of 90 and 10 percent become 75 and 25 by their square roots.
+    assert abs(sources.count("small") / len(sources) - 0.25) < 0.02
+    assert abs(len(sources) / len(rows) - 1) < 0.05
