@@ -10,7 +10,9 @@ block of the article itself.
 
 Elements that never hold article text (navigation, headers and footers of the
 page, forms, scripts) and those that name themselves as adverts, notices or
-comments are removed before densities are computed.
+comments are removed before densities are computed.  A name may also tell of
+the layout (``with-sidebar``), so an element that holds an article or most of
+the page's text stays whatever its name.
 """
 
 from __future__ import annotations
@@ -40,14 +42,18 @@ BOILERPLATE = re.compile(
     r"nav\w*|menu|breadcrumbs?|sidebar|side|header|masthead|footer|comments?|disqus|respond|share|social|related|widget|login|search|pager|pagination)(?:$|[\s_-])",
     re.I,
 )
+# Names of what readers wrote, which may be longer than the article.
+REPLIES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:$|[\s_-])", re.I)
+# Elements that may stand in a head, and those whose content belongs to them there.
+HEAD, HEAD_HOLDERS = frozenset("head title meta link base style script noscript template".split()), frozenset({"noscript", "template"})
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "hidden", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "hidden", "chars", "tags", "link_chars", "link_tags", "density", "total", "names")
 
-    def __init__(self, tag: str, parent: Node | None, hidden: bool = False):
-        self.tag, self.parent, self.hidden = tag, parent, hidden
+    def __init__(self, tag: str, parent: Node | None, hidden: bool = False, names: str = ""):
+        self.tag, self.parent, self.hidden, self.names = tag, parent, hidden, names
         self.children: list[Node | str] = []
 
 
@@ -57,7 +63,11 @@ class _Tree(HTMLParser):
         self.root = self.at = Node("html", None)
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("html", "body"):
+        if tag == "html":
+            return
+        if tag not in HEAD:
+            self._end({"head"}, HEAD_HOLDERS)  # the end tag of a head may be left out
+        if tag == "body":
             return
         if tag in BLOCKS:
             self._end({"p"}, SECTIONS)  # a block ends an open paragraph
@@ -67,10 +77,9 @@ class _Tree(HTMLParser):
         names = f"{own.get('class') or ''} {own.get('id') or ''}"
         hidden = (
             tag in HIDDEN or tag == "header" and not self._inside("article") or (own.get("role") or "").lower() in ROLES
-            or tag not in ("article", "main") and bool(BOILERPLATE.search(names)) or "hidden" in own
-            or "display:none" in (own.get("style") or "").replace(" ", "").lower()
+            or "hidden" in own or "display:none" in (own.get("style") or "").replace(" ", "").lower()
         )
-        node = Node(tag, self.at, hidden)
+        node = Node(tag, self.at, hidden, names)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -89,6 +98,8 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
         self.at.children.append(data)
 
     def _inside(self, tag: str) -> bool:
@@ -116,6 +127,30 @@ def _in_order(root: Node) -> list[Node]:
     return out
 
 
+def _hide_by_name(root: Node) -> None:
+    """Hide elements named as something else than the article, unless the article is in them."""
+    nodes = _in_order(root)
+    for counted in (lambda n: not REPLIES.search(n.names), lambda n: True):
+        # Characters outside links, and those of the longest innermost article, at or below each node.
+        plain, article = {}, {}
+        for n in reversed(nodes):
+            below = [c for c in n.children if isinstance(c, Node) and not c.hidden]
+            own = sum(len(c.strip()) for c in n.children if isinstance(c, str)) + sum(plain[c] for c in below)
+            plain[n] = own if n.tag != "a" and counted(n) else 0
+            article[n] = max((article[c] for c in below), default=0) or (plain[n] if n.tag in ("article", "main") else 0)
+        if plain[root]:
+            break
+    inside = set()
+    for n in nodes:
+        if n.tag in ("article", "main") or n.parent in inside:
+            inside.add(n)
+        if n.tag not in ("article", "main") and BOILERPLATE.search(n.names):
+            holds = article[n] and 2 * article[n] >= article[root]
+            # Beside a short article, an advert may be the longer text; a story is many times longer.
+            most = 2 * plain[n] > article[root] if n in inside and article[root] else 2 * plain[n] > plain[root] and plain[n] > 4 * article[root]
+            n.hidden = not holds and not most
+
+
 def _measure(nodes: list[Node]) -> None:
     for n in reversed(nodes):
         below = [c for c in n.children if isinstance(c, Node) and not c.hidden]
@@ -169,6 +204,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _hide_by_name(tree.root)
     nodes = _in_order(tree.root)
     _measure(nodes)
     articles = [n for n in nodes if n.tag in ("article", "main") and n.chars]

@@ -15,6 +15,25 @@ def test_dense_section_without_an_article_element():
     assert main_text(page) == "\n\n".join([long.strip()] * 2)
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    # Pages made up for this test.
+    story = "Some words of the story that go on for a while. " * 5
+    side = "<div class=sidebar><p>Other things</p></div>"
+    replies = f"<div id=comments><div class=comment><p>{'I do not think so. ' * 60}</p></div></div>"
+    for page in (
+        f"<body><div class='content with-sidebar'><p>{story}</p><p>{story}</p>{side}</div>{replies}",
+        f"<body><div id=page class=fixed-header><article><p>{story}</p><p>{story}</p></article>{side}{replies}</div>",
+        f"<body><div id=page class=fixed-header><div class='content with-sidebar'><p>{story}</p><p>{story}</p>{replies}</div>{side}</div>",
+    ):
+        assert main_text(page) == "\n\n".join([story.strip()] * 2)
+    assert main_text("<div class=ad>An advert of some length</div><article><p>Short story</article>") == "Short story"
+
+
+def test_head_without_an_end_tag():
+    for start in ("<body><p>", "<p>", ""):
+        assert main_text(f"<html><head><title>T</title><meta charset=utf-8>{start}Plain words") == "Plain words"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<nav>x</nav>"), (4, "u", "plain words"), (5, "u", "<div>" * 3000 + "deep")]
     got = {x.page_id: (x.text, x.n_chars) for x in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
