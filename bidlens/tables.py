@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlens.session import scratch_dir
+
 LOG_LINES = "bid_log_lines"
 APP_CATALOG = "app_catalog_lines"
 STOPWORDS = "stopword_lines"
@@ -32,6 +34,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared checkpoint root, and read back.
+
+    Cuts the lineage as a checkpoint does.  Spark then estimates its size from
+    the files, where a checkpoint keeps the estimate of the plan before it,
+    which a loop of joins multiplies every time.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """``df`` hash-partitioned on ``key`` over all cores when its scan is narrower.
 
