@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import bpe, html_text, jaccard_join, language, mixing, quality, substring_dedup, topk, toxicity
+from bidlens.llm import bisectors, bpe, html_text, jaccard_join, language, merkle, mixing, quality, simhash, substring_dedup, topk, toxicity
 from bidlens.tables import read_table
 
 
@@ -68,3 +68,28 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, probability and draw of every document for tempered source, language and topic shares."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     return mixing.mix(docs).drop("text")
+
+
+def near_duplicate_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near duplicates it belongs to."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance and the clusters' inertia."""
+    return bisectors.cluster(read_table(spark, folder, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents, checked against a copy that was tampered with.
+
+    In the copy, a fifth of the documents (by a checksum of their id) have
+    their text's A-Z lower-cased; those that had any must fail the check.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return merkle.audit(docs.select(
+        "source", "doc_id", fields(F.col("text")).alias("leaf"), F.when(tampered, fields(F.translate("text", upper, lower))).alias("presented"),
+    ))
