@@ -1,3 +1,5 @@
+import pytest
+
 from bidlens.llm.mixing import MARGINS, mix, rake, sample
 
 
@@ -34,3 +36,21 @@ def test_sampled_rows_have_the_target_shares(spark):
     # Shares of 90 and 10 percent become 75 and 25 by their square roots.
     assert abs(sources.count("small") / len(sources) - 0.25) < 0.02
     assert abs(len(sources) / len(rows) - 1) < 0.05
+
+
+def test_contradicting_targets_end_with_a_warning(spark):
+    # Source a is all of language x, yet they should have different shares.
+    cells = spark.createDataFrame([("a", "x", "t", 90.0), ("b", "y", "t", 10.0), ("c", "y", "u", 5.0)], "source string, lang string, topic string, tokens double")
+    target = lambda m, *shares: spark.createDataFrame(list(shares), f"{m} string, share double")
+    targets = {"source": target("source", ("a", 0.5), ("b", 0.3), ("c", 0.2)), "lang": target("lang", ("x", 0.9), ("y", 0.1)), "topic": target("topic", ("t", 0.5), ("u", 0.5))}
+    with pytest.warns(UserWarning, match="contradict"):
+        rows = rake(cells, targets).collect()
+    assert len(rows) == 3 and all(0 < r.weight < 100 for r in rows)
+
+
+def test_sources_without_a_target_keep_their_share(spark):
+    cells = spark.createDataFrame([("a", 60.0), ("b", 20.0), ("c", 20.0), (None, 100.0)], "source string, tokens double")
+    # d has no text and a null source no target: a and b divide their own 80 tokens.
+    target = spark.createDataFrame([("a", 0.25), ("b", 0.25), ("d", 0.5)], "source string, share double")
+    got = {r.source: round(r.tokens * r.weight, 6) for r in rake(cells, {"source": target}).collect()}
+    assert got == {"a": 40.0, "b": 40.0, "c": 20.0, None: 100.0}
