@@ -13,6 +13,10 @@ the edges of stars that are whole components are set aside: their labels are fin
 components still being merged.  On a graph of many small groups and a few
 large ones, most edges leave after the first rounds.
 
+Towards the end, all edges of a large component meet at its root, so every
+large component has a hub whatever the graph was like.  Hubs' edges are not
+shuffled by vertex; see ``_with_least``.
+
 Every round's edges are checkpointed to the shared checkpoint folder,
 which cuts the lineage and lets a lost executor resume from the last
 round; the loop stops at the first star forest.  On pruning rounds the
@@ -23,13 +27,18 @@ to be orderable: numbers and strings both work.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.session import scratch_dir
 from bidlens.sources.sinks import path_exists
+from bidlens.tables import stored
 
 MAX_ROUNDS = 200
+# A vertex with more edges than this is a hub; the limit rises where there would be more than MOST_HUBS.
+HUB_EDGES, MOST_HUBS = 100_000, 100_000
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -53,23 +62,37 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(e: DataFrame, key: str, least: DataFrame, hub_edges: int, busiest: int) -> DataFrame:
+    """``e`` with ``m`` of the vertex in its column ``key``, from ``least`` (``x, m, edges``).
+
+    No vertex has more than ``busiest`` edges in that column.  Those with more
+    than ``hub_edges`` are hubs: their edges are not shuffled to one task but
+    stay where they are and get ``m`` from a broadcast table.  It has at most
+    the number of edges divided by ``hub_edges`` rows.
+    """
+    if busiest <= hub_edges:
+        return e.join(least, e[key] == least["x"])
+    least = stored(least, "least-neighbours")
+    hubs, others = least.filter(F.col("edges") > hub_edges), least.filter(F.col("edges") <= hub_edges)
+    of_others = e.join(F.broadcast(hubs.select("x")), F.col(key) == F.col("x"), "left_anti")
+    return e.join(F.broadcast(hubs), F.col(key) == F.col("x")).unionByName(of_others.join(others, F.col(key) == F.col("x")))
+
+
+def _large_star(e: DataFrame, hub_edges: int, busiest: int) -> DataFrame:
     # Each vertex links its larger neighbours to the smallest of itself and its neighbours.
-    sym = e.select(F.col("u").alias("a"), F.col("v").alias("b")).union(e.select(F.col("v").alias("a"), F.col("u").alias("b")))
-    mins = sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = sym.filter(F.col("b") > F.col("a")).join(mins, "a").select(
-        F.least("b", "m").alias("u"), F.greatest("b", "m").alias("v")
-    )
+    sym = e.select(F.col("u").alias("x"), F.col("v").alias("b")).union(e.select(F.col("v").alias("x"), F.col("u").alias("b")))
+    larger = F.sum((F.col("b") > F.col("x")).cast("long")).alias("edges")
+    least = sym.groupBy("x").agg(F.least(F.min("b"), F.col("x")).alias("m"), larger)
+    out = _with_least(e, "u", least, hub_edges, busiest).select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v"))
     # Repeated edges are harmless here: the small-star step de-duplicates.
     return out.filter(F.col("u") != F.col("v"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hub_edges: int, busiest: int) -> DataFrame:
     # Each vertex links itself and its smaller neighbours to the smallest of them.
-    mins = e.groupBy(F.col("v").alias("hi")).agg(F.min("u").alias("m"))
-    linked = e.join(mins, e["v"] == mins["hi"]).select(F.col("u").alias("x"), "m")
-    roots = mins.select(F.col("hi").alias("x"), "m")
-    out = linked.union(roots).select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v"))
+    least = e.groupBy(F.col("v").alias("x")).agg(F.min("u").alias("m"), F.count("*").alias("edges"))
+    linked = _with_least(e, "v", least, hub_edges, busiest).select("u", "m")
+    out = linked.union(least.select("x", "m")).select(F.least("u", "m").alias("u"), F.greatest("u", "m").alias("v"))
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
@@ -98,17 +121,29 @@ def _mark_open(e: DataFrame) -> DataFrame:
     return e.join(open_roots, "u", "left").select("u", "v", F.coalesce("open", F.lit(False)).alias("open"))
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a root to a leaf: no leaf has two roots and no root is a leaf.
+class _Shape(NamedTuple):
+    """What a round needs to know of the edges before it."""
+
+    star_forest: bool
+    edges: int
+    most_larger: int
+    most_smaller: int
 
-    Then each star is a whole component whose root is its smallest id.  One job.
+
+def _shape(e: DataFrame) -> _Shape:
+    """Whether the edges are a star forest, their number, and the most that one vertex has to larger and to smaller ones.
+
+    In a star forest no leaf has two roots and no root is a leaf.  Then each
+    star is a whole component whose root is its smallest id.  One job.
     """
     ends = e.select(F.col("u").alias("x"), F.lit(0).alias("leaf")).unionByName(
         e.select(F.col("v").alias("x"), F.lit(1).alias("leaf"))
     )
-    per_vertex = ends.groupBy("x").agg(F.sum("leaf").alias("parents"), F.min("leaf").alias("as_root"))
-    bad = (F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("as_root") == 0))
-    return per_vertex.filter(bad).isEmpty()
+    per_vertex = ends.groupBy("x").agg(F.sum("leaf").alias("smaller"), F.count("*").alias("all"))
+    larger = F.col("all") - F.col("smaller")
+    bad = (F.col("smaller") > 1) | ((F.col("smaller") == 1) & (larger > 0))
+    found = per_vertex.agg(F.coalesce(F.max(bad), F.lit(False)), *[F.coalesce(x, F.lit(0)) for x in (F.sum("smaller"), F.max(larger), F.max("smaller"))]).first()
+    return _Shape(not found[0], *found[1:])
 
 
 def _prunes_after(round_no: int) -> bool:
@@ -118,14 +153,15 @@ def _prunes_after(round_no: int) -> bool:
 
 
 def connected_components(
-    vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, set_aside: bool = False
+    vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, set_aside: bool = False, hub_edges: int = HUB_EDGES
 ) -> DataFrame:
     """``(id, component)`` for every id of ``vertex_ids`` and of ``edges``.
 
     ``component`` is the smallest id in the vertex's component, ignoring edge
     direction; an isolated vertex labels itself.  ``set_aside`` takes finished
     components out after some rounds: it costs a few jobs and pays on graphs of
-    very many small groups and a few large ones.  The labels are the same.
+    very many small groups and a few large ones.  The edges of a vertex with
+    more than ``hub_edges`` are spread over tasks.  The labels are the same.
     Raises ``ComponentsDidNotConverge`` if ``max_rounds`` is reached.
     """
     spark = edges.sparkSession
@@ -134,7 +170,8 @@ def connected_components(
     schema = e.schema
     finished: list[DataFrame] = []
     for r in range(max_rounds + 1):
-        if _is_star_forest(e):
+        shape = _shape(e)
+        if shape.star_forest:
             finished.append(e)
             break
         if r == max_rounds:
@@ -146,7 +183,9 @@ def connected_components(
                 finished.append(spark.read.schema(schema).parquet(f"{round_dir}/open=false"))
             # Not a star forest, so some edge is still open.
             e = spark.read.schema(schema).parquet(f"{round_dir}/open=true")
-        e = _small_star(_large_star(e)).checkpoint()
+        # A large-star step moves edges to other smaller ends only, so the larger ends keep their numbers.
+        hubs = max(hub_edges, shape.edges // MOST_HUBS)
+        e = _small_star(_large_star(e, hubs, shape.most_larger), hubs, shape.most_smaller).checkpoint()
     stars = finished[0]
     for part in finished[1:]:
         stars = stars.unionByName(part)
@@ -162,6 +201,30 @@ def connected_components(
     return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def merge_components(components: DataFrame, vertex_ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``components`` (``id, component``) after more vertices and edges, and the labels that this replaced.
+
+    New edges are contracted: their ends stand for the components that they are
+    in.  Only those are grouped anew, so the work in rounds grows with the new
+    edges and not with the graph.  The labels equal those of a full run over
+    all edges so far.  Replaced labels come as ``old, new``, one row each.
+    Adding the same edges again changes nothing.
+    """
+    new_ids = vertex_ids.select("id").union(edges.select("src")).union(edges.select("dst")).distinct()
+    new_ids = new_ids.join(components, "id", "left_anti")
+    ends = edges.select("src", "dst").distinct()
+    for end in ("src", "dst"):
+        own = components.select(F.col("id").alias("_id"), F.col("component").alias("_component"))
+        ends = ends.join(own, F.col(end) == F.col("_id"), "left").withColumn(end, F.coalesce("_component", end)).drop("_id", "_component")
+    between = stored(ends.filter("src <> dst").distinct(), "contracted-edges")
+    moved = connected_components(between.select(F.col("src").alias("id")).limit(0), between)
+    moved = stored(moved.filter("id <> component").select(F.col("id").alias("old"), F.col("component").alias("new")), "moved-components")
+    every = components.select("id", "component").unionByName(new_ids.select("id", F.col("id").alias("component")))
+    merged = every.join(moved, F.col("component") == F.col("old"), "left").select("id", F.coalesce("new", "component").alias("component"))
+    # A component is labelled by one of its own vertices, so a label that stood before is found by its id.
+    return merged, moved.join(components, F.col("old") == F.col("id"), "left_semi")
+
+
 def attach_components(vertices: DataFrame, components: DataFrame) -> DataFrame:
     """Vertex rows with their ``component``; ids found only in edges drop out."""
     return vertices.join(components, "id", "inner")

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens import tables
 from bidlens.sources.ad_log import parse_ad_log, write_ad_log
 from bidlens.sources.dictionaries import load_app_dict, load_stopwords
+from bidlens.sources.sinks import path_exists
+from bidlens.sources.text_log import read_text_log
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log lines, spread over all cores before any line is split."""
-    return tables.read_spread(spark, folder, tables.LOG_LINES, "line_no")
+    """Raw log lines, spread over all cores before any line is split.
+
+    They come from the folder's table ``bid_log_lines.parquet`` or, where there
+    is none, from the text files in its sub-folder ``bid_log_lines``.  Lines of
+    text files are numbered by file name and place and have no ``received_at``.
+    """
+    if path_exists(spark, tables.table_path(folder, tables.LOG_LINES)):
+        return tables.read_spread(spark, folder, tables.LOG_LINES, "line_no")
+    return tables.spread(read_text_log(spark, os.path.join(folder, tables.LOG_LINES)), "line_no")
 
 
 TYPED_LOG = "ad_log"

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from bidlens.functions.columns import computed_once
 from bidlens.functions.numbers import parse_double, parse_int
+from bidlens.sources.text_log import read_text_log
 
 # The 85 positional fields of a log record, in order, with their types
 # (s = string, i = int, d = double).
@@ -69,13 +70,13 @@ LINE_COLUMNS = ["line_no", "received_at"]
 def read_log_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan raw log lines.
 
-    ``fmt='text'`` reads plain text files (one record per line, column
-    ``value``); the default reads a Parquet table of
+    ``fmt='text'`` reads plain text files (one record per line, as
+    ``(line_no, file, value)``); the default reads a Parquet table of
     ``(line_no, received_at, value)``.  The CSV reader is never used: it
     honours quotes and turns empty fields into null.
     """
     if fmt == "text":
-        return spark.read.text(path)
+        return read_text_log(spark, path)
     return spark.read.parquet(path)
 
 
@@ -96,7 +97,8 @@ def filter_complete_lines(lines: DataFrame, min_fields: int = N_FIELDS) -> DataF
 def rejected_lines(lines: DataFrame, min_fields: int = N_FIELDS) -> DataFrame:
     """Lines that ingest drops, with their part count (an empty line has 1)."""
     n = field_count(F.col("value"))
-    return lines.select("line_no", "received_at", "value", n.cast("int").alias("n_fields")).filter(
+    keep = [c for c in LINE_COLUMNS if c in lines.columns]
+    return lines.select(*keep, "value", n.cast("int").alias("n_fields")).filter(
         F.col("n_fields") < min_fields
     )
 

@@ -47,4 +47,4 @@ def test_raw_text_files_parse_like_the_table(spark, tmp_dir):
         fh.write("\n".join(values) + "\n")
     log = parse_ad_log(read_log_lines(spark, f"{tmp_dir}/log.txt", fmt="text"))
     assert sorted((r.requestmode, r.provincename) for r in log.collect()) == [(1, "P"), (3, "")]
-    assert "line_no" not in log.columns
+    assert sorted(r.line_no for r in log.collect()) == [1, 3]
