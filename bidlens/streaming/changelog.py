@@ -11,17 +11,24 @@ Layout under ``path``:
 The current result is, per key, the row with the highest batch among the
 latest snapshot and the batches after it; batch folders the snapshot covers
 are pruned by their partition value and never read again.
+
+Once a snapshot has committed, the run that wrote them removes the batches and
+snapshots that were already superseded at the snapshot before it.  Readers so
+have the time between two snapshots to finish, and a stream that runs for long
+holds two snapshots and the batches since the older one, however many batches
+there were.  What earlier runs wrote stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidlens.sources.sinks import read_current_version, write_new_version
+from bidlens.sources.sinks import read_current_version, remove_own_folder, write_new_version
 
 BATCH_COL = "batch_id"
 BASE_DIR = "_base"
@@ -44,21 +51,52 @@ def _current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     return _latest(base.unionByName(newer.select(*base.columns)), keys)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-    """Write a snapshot of the current result; later reads start from it."""
-    write_new_version(_current_rows(spark, path, keys), f"{path}/{BASE_DIR}")
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
+    """Write a snapshot of the current result and return its path; later reads start from it."""
+    return write_new_version(_current_rows(spark, path, keys), f"{path}/{BASE_DIR}")
 
 
 def _writer(path: str, keys: Sequence[str], compact_every: int):
+    # Folders that this run wrote, and those of them that the latest snapshot superseded.
+    written: list[str] = []
+    superseded: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch harmless.
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        folder = f"{path}/{BATCH_COL}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written.append(folder)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(batch.sparkSession, path, keys)
+            snapshot = compact(batch.sparkSession, path, keys)
+            for old in superseded:
+                remove_own_folder(batch.sparkSession, old)
+            superseded[:], written[:] = written, [snapshot]
 
     return write
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB on the executors' disks instead of their memory.
+
+    For aggregations with a group per user.  A stream keeps the kind of state
+    that its checkpoint began with.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Only what a batch changed is copied to the checkpoint.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_changelog(
     stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], trigger: dict | None = None,
     name: str | None = None, compact_every: int = COMPACT_EVERY,

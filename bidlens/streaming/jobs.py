@@ -12,7 +12,7 @@ from bidlens.operators.quality import event_time, is_late
 from bidlens.operators.tags import user_tags
 from bidlens.plans.duck import with_parsed_log
 from bidlens.sources.ad_log import LOG_LINE_SCHEMA, parse_ad_log
-from bidlens.streaming.changelog import COMPACT_EVERY, read_latest, run_changelog
+from bidlens.streaming.changelog import COMPACT_EVERY, read_latest, run_changelog, state_on_disk
 
 
 def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,8 +89,13 @@ def run_profiles_stream(
     app_dict: DataFrame, stopwords: DataFrame, geo_cache: DataFrame, compact_every: int = COMPACT_EVERY,
     files_per_batch: int | None = None,
 ) -> DataFrame:
+    """Process newly arrived lines into the profile changelog; return the current profiles.
+
+    The state has a row for each user and tag ever seen, so it is kept on disk.
+    """
     stream = profile_updates(log_line_stream(spark, source, files_per_batch), app_dict, stopwords, geo_cache)
-    run_changelog(stream, out, checkpoint, ["user_key", "tag"], compact_every)
+    with state_on_disk(spark):
+        run_changelog(stream, out, checkpoint, ["user_key", "tag"], compact_every)
     return read_latest(spark, out, ["user_key", "tag"])
 
 

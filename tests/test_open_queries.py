@@ -1,9 +1,11 @@
 """Queries without a fixed result, checked against brute force or bounds."""
 
+import random
+
 import duckdb
 
 from bidlens.operators import profiles as pr
-from bidlens.operators.segments import tag_segments
+from bidlens.operators.segments import profile_vectors, tag_segments
 from bidlens.plans import profiles, quality
 from bidlens.plans.common import ad_log
 from bidlens.plans.duck import with_parsed_log
@@ -32,6 +34,26 @@ def test_segments_separate_distinct_audiences(spark):
     assert len(even) == 1 and len(odd) == 1 and even != odd
 
 
+def test_segments_find_known_groups_among_many_tags(spark):
+    """Made-up users of five groups; a group's users draw from 100 tags of its own and share a few tags with everyone."""
+    r = random.Random(5)
+    rows = []
+    for i in range(400):
+        tags = r.sample([f"K{i % 5}-{t}" for t in range(100)], 25) + ["LC01", "D00010001", "ZP上海"]
+        rows += [(f"u{i}", r.choice(["d1", "d2"]), t, r.randint(1, 50)) for t in tags] + [(f"u{i}", "d1", f"only-{i}", 500)]
+    store = spark.createDataFrame(rows, pr.STORE_SCHEMA)
+    vectors = profile_vectors(store).collect()
+    assert {v.features.size for v in vectors} == {503} and all(abs(v.features.norm(2) - 1) < 1e-9 for v in vectors)
+    seg = {x.user_key: x.segment for x in tag_segments(store, k=5).collect()}
+    found = {frozenset(u for u in seg if seg[u] == s) for s in set(seg.values())}
+    assert found == {frozenset(f"u{i}" for i in range(g, 400, 5)) for g in range(5)}
+
+
+def test_a_user_without_shared_tags_has_a_segment(spark):
+    store = spark.createDataFrame([("a", "d", "x", 1), ("b", "d", "x", 1), ("c", "d", "own", 1)], pr.STORE_SCHEMA)
+    assert len({r.user_key: r.segment for r in tag_segments(store, k=2).collect()}) == 3
+
+
 def test_segments_cover_every_stored_user(spark, sf0001):
     seg = profiles.user_tag_clusters(spark, sf0001).collect()
     con = duckdb.connect()
