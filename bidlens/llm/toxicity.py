@@ -1,9 +1,14 @@
 """Toxicity scores from weak supervision.
 
 *Voters.*  Words and word stems that occur far more often in documents
-labelled toxic than in the others are found by counting over all labelled
-rows; each becomes a lexicon voter that fires on a document with such a word.
-Two pattern voters look for shouting and for repeated exclamation marks.
+labelled toxic than in the others become lexicon voters: the frequent ones one
+each, the rarer ones together with others that are about as frequent, so that
+none is left out.  A voter fires on a document with such a word.  Two pattern
+voters look for shouting and for repeated exclamation marks.
+
+*Labelled rows.*  Training reads a sample of at most about ``COUNT_ROWS`` rows of
+either label, chosen from the labels alone.  Their keys are sent to where the
+texts are, so no text is shuffled however large the corpus is.
 
 *Label model.*  A generative model explains the votes by a hidden toxic or
 clean class: each voter has its own firing rate in either class, and voters
@@ -22,18 +27,20 @@ import re
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.session import checkpoint_root
+from bidlens.tables import stored
 
 STEM = 4
 # A voter's term is this much of the time in toxic documents (both kinds being
-# as many), in so large a share of them, and in so many.
-MIN_PRECISION, MIN_TOXIC_SHARE, MIN_TOXIC_DOCS = 0.98, 0.005, 5
-MAX_VOTERS = 1000
-# Labelled rows whose votes fit the label model and the classifier.
-FIT_ROWS = 20_000
+# as many), and in so many toxic texts that are no copies of each other.
+MIN_PRECISION, MIN_TOXIC_TEXTS = 0.98, 4
+# Terms with a voter of their own; the others share one with those of similar frequency.
+OWN_VOTER = 500
+# Labelled rows of either label that terms are counted on, and rows that fit the label model and the classifier.
+COUNT_ROWS, FIT_ROWS = 100_000, 20_000
 SAME_VOTE = 0.8
 FLAG_FROM = 0.3
 
@@ -48,11 +55,13 @@ def text_terms(text: str | None) -> set[str]:
     return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
 
 
-def find_voters(labelled: DataFrame) -> list[str]:
-    """Terms that mark toxic documents, from ``text`` and ``toxic`` of all labelled rows.
+def text_print(terms: set[str]) -> int:
+    """The smallest hash of a text's terms: near copies mostly share it."""
+    return min(map(xxhash.xxh3_64_intdigest, terms), default=0) >> 1
 
-    At most ``MAX_VOTERS``, those in most toxic documents first.
-    """
+
+def find_voters(labelled: DataFrame) -> dict[str, int]:
+    """Terms that mark toxic documents, from ``text`` and ``toxic``, with the number of toxic texts that each is in."""
     def terms(batches):
         for rows in batches:
             times: dict[str, list[int]] = {}
@@ -66,26 +75,40 @@ def find_voters(labelled: DataFrame) -> list[str]:
     )
     total = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     if not total["t"] or total["t"] == total["n"]:
-        return []
+        return {}
     # Rates within each class, so the labels' own balance does not matter.
     in_toxic, in_clean = F.col("toxic") / total["t"], F.col("clean") / (total["n"] - total["t"])
-    good = counts.filter(
-        (F.col("toxic") >= MIN_TOXIC_DOCS) & (in_toxic >= MIN_TOXIC_SHARE) & (in_toxic / (in_toxic + in_clean) >= MIN_PRECISION)
-    )
-    return [r["term"] for r in good.orderBy(F.desc("toxic"), "term").limit(MAX_VOTERS).collect()]
+    telling = counts.filter((F.col("toxic") >= MIN_TOXIC_TEXTS) & (in_toxic / (in_toxic + in_clean) >= MIN_PRECISION))
+    shared = labelled.sparkSession.sparkContext.broadcast({r["term"] for r in telling.select("term").collect()})
+
+    def texts(batches):
+        for rows in batches:
+            found = []
+            for text in rows["text"]:
+                own = text_terms(text)
+                found += [(t, text_print(own)) for t in own & shared.value]
+            yield pd.DataFrame(found, columns=["term", "print"])
+
+    # A word that only copies of a few texts have tells those texts, not toxic ones.
+    per_term = labelled.filter("toxic = 1").mapInPandas(texts, "term string, print long").groupBy("term").agg(F.count_distinct("print").alias("texts"))
+    return {r["term"]: r["texts"] for r in per_term.filter(F.col("texts") >= MIN_TOXIC_TEXTS).collect()}
 
 
 class Voters:
     """The lexicon terms and patterns that may vote on a text."""
 
-    def __init__(self, terms: list[str]):
-        self.index = {t: i for i, t in enumerate(terms)}
-        self.size = len(terms) + len(PATTERNS)
+    def __init__(self, terms: dict[str, int]):
+        order = sorted(terms, key=lambda t: (-terms[t], t))
+        self.index = {t: i for i, t in enumerate(order[:OWN_VOTER])}
+        for t in order[OWN_VOTER:]:
+            self.index[t] = OWN_VOTER + terms[order[OWN_VOTER]].bit_length() - terms[t].bit_length()
+        self.lexicon = max(self.index.values(), default=-1) + 1
+        self.size = self.lexicon + len(PATTERNS)
 
     def fired(self, text: str | None) -> list[int]:
         """Numbers of the voters that fire on ``text``."""
-        found = [self.index[t] for t in text_terms(text) & self.index.keys()]
-        return found + [len(self.index) + i for i, p in enumerate(PATTERNS.values()) if p.search(text or "")]
+        found = {self.index[t] for t in text_terms(text) & self.index.keys()}
+        return [*found] + [self.lexicon + i for i, p in enumerate(PATTERNS.values()) if p.search(text or "")]
 
     def matrix(self, fired) -> np.ndarray:
         out = np.zeros((len(fired), self.size), np.float32)
@@ -98,7 +121,7 @@ class ToxicityModel:
     """Voters with their label model and the classifier trained on its posteriors."""
 
     def __init__(self, voters: Voters, fired: list[list[int]], toxic_share: float):
-        self.voters, self.lexicon = voters, len(voters.index)
+        self.voters, self.lexicon = voters, voters.lexicon
         votes = voters.matrix(fired)
         self.groups = self._correlated(votes)
         posterior = self._label(self._grouped(votes), toxic_share)
@@ -151,20 +174,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self._features(self.voters.matrix([self.voters.fired(t) for t in texts])) @ self.weights, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel | None:
-    """A model from the documents that ``labels`` marks toxic (1) or not (0); None without such marks.
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
+    """``text, toxic, order`` of about ``COUNT_ROWS`` rows of either label, or all if there are fewer.
 
-    Voters are found over all labelled rows; the model is fitted on
-    ``FIT_ROWS`` of them, spread evenly by a hash of their key.
+    Of a document with several labels, toxic counts.  ``order`` spreads evenly
+    from 0 to 1.
     """
-    checkpoint_root(docs.sparkSession)
     marks = labels.filter(F.col("toxic").isin(0, 1)).groupBy(key).agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select(key, F.col(text).alias("text")).join(marks, key).filter(F.col("text").isNotNull())
-    labelled = labelled.select(key, "text", "toxic").checkpoint()
-    terms = find_voters(labelled.select("text", "toxic"))
+    counts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    order = (F.pmod(F.xxhash64(F.lit("fit"), key), F.lit(1 << 40)) / float(1 << 40)).alias("order")
+    share = F.when(F.col("toxic") == 1, COUNT_ROWS / counts.get(1, 1)).otherwise(COUNT_ROWS / counts.get(0, 1))
+    chosen = marks.select(key, "toxic", order).filter(F.col("order") < share)
+    return stored(docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).filter("text is not null").select("text", "toxic", "order"), "labelled")
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel | None:
+    """A model from the documents that ``labels`` marks toxic (1) or not (0); None without such marks."""
+    labelled = labelled_sample(docs, labels, key, text)
+    terms = find_voters(labelled)
     if not terms:
         return None
-    share = labelled.agg(F.avg("toxic")).first()[0]
+    # The sample has more toxic rows than the corpus; the model learns from the labels' own balance.
+    share = labels.filter(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
     voters = Voters(terms)
 
     def vote(batches):
@@ -172,9 +203,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
             yield pd.DataFrame({"fired": [voters.fired(t) for t in rows["text"]]})
 
     # Only the voters' numbers travel to the driver, not the texts.
-    spread = labelled.withColumn("_spread", F.xxhash64(key)).orderBy("_spread", key).limit(FIT_ROWS)
-    fired = spread.select("text").mapInPandas(vote, "fired array<int>").collect()
-    return ToxicityModel(voters, [r["fired"] for r in fired], share)
+    fit = labelled.filter(F.col("order") < FIT_ROWS / max(labelled.count(), 1))
+    return ToxicityModel(voters, [r["fired"] for r in fit.select("text").mapInPandas(vote, "fired array<int>").collect()], share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
