@@ -37,7 +37,9 @@ from bidlens.session import checkpoint_root
 
 PERCENT = 75
 # Shingles of one range of hashes, about; a task holds four bytes for each.
-RANGE_SHINGLES = 4_000_000
+RANGE_SHINGLES = 2_000_000
+# Texts turned into shingles at once.
+SLICE_TEXTS = 1000
 CHUNK_DOCS, CHUNK_SHINGLES = 512, 500_000
 FANOUT = 8
 
@@ -47,6 +49,13 @@ def _least_overlap(size):
     return -(-PERCENT * size // 100)
 
 
+def _sliced(batches):
+    """The rows of ``batches`` in parts, so that their shingles take little memory."""
+    for rows in batches:
+        for at in range(0, len(rows), SLICE_TEXTS):
+            yield rows.iloc[at : at + SLICE_TEXTS]
+
+
 def _support(docs: DataFrame, ranges: int) -> DataFrame:
     """``doc_id, print, n, seen, shared``, a row for each document with shingles.
 
@@ -55,7 +64,7 @@ def _support(docs: DataFrame, ranges: int) -> DataFrame:
     another set has too.
     """
     def deal(batches):
-        for rows in batches:
+        for rows in _sliced(batches):
             ids, prints, sizes, halves, parts = [], [], [], [], []
             for key, text in zip(rows["doc_id"], rows["text"]):
                 own = shingle_set(text)
@@ -249,7 +258,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     able = nodes.filter(F.col("seen") - F.col("shared") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).select("node", "print")
 
     def sets(batches):
-        for rows in batches:
+        for rows in _sliced(batches):
             own = [shingle_set(x) for x in rows["text"]]
             yield pd.DataFrame({
                 "node": rows["node"], "print": rows["print"], "own": [s.sum(dtype=np.uint64).astype(np.int64) for s in own],

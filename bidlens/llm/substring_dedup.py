@@ -30,7 +30,9 @@ from bidlens.llm.shingles import WIDTH, mixed, word_hashes
 
 RUN_WORDS, SIMILARITY = 20, 0.75
 # Runs of one range of hashes, about; a task sorts that many.
-RANGE_RUNS = 3_000_000
+RANGE_RUNS = 1_500_000
+# Texts hashed at once.
+SLICE_TEXTS = 1000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,8 +68,8 @@ def _repeated_runs(docs: DataFrame, ranges: int) -> DataFrame:
     """``bucket`` of documents with their repeated runs: document, start, and where the run occurs first."""
     def deal(batches):
         for batch in batches:
-            for at in range(0, len(batch), 4000):  # bounds the memory that the hashes take
-                rows = batch.iloc[at : at + 4000]
+            for at in range(0, len(batch), SLICE_TEXTS):  # bounds the memory that the hashes take
+                rows = batch.iloc[at : at + SLICE_TEXTS]
                 words = [word_hashes(x) for x in rows["text"]]
                 sizes = np.array([len(w) for w in words])
                 h = run_hashes(np.concatenate(words))
