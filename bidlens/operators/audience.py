@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from bidlens.operators.identity import user_key
 from bidlens.session import checkpoint_root
+from bidlens.tables import stored
 
 HOUR = 3600
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -95,3 +96,27 @@ def unified_profiles(profiles: DataFrame, groups: DataFrame) -> DataFrame:
     """Tag weights and users per identity group, from ``user_key, tag, weight`` and ``identifier, group_key``."""
     own = profiles.join(groups, profiles["user_key"] == groups["identifier"])
     return own.groupBy("group_key", "tag").agg(F.sum("weight").alias("weight"), F.count("*").alias("users"))
+
+
+def reach_plan(reach: DataFrame, apps: int = 20) -> DataFrame:
+    """Up to ``apps`` apps, each adding the most users that the apps before it don't reach.
+
+    ``reach`` holds ``appid`` and ``user_key``.  Returns ``rank, appid, users,
+    new_users, total_users``; ties go to the smaller ``appid``.  Each step
+    counts the users that are left and then leaves out those of the chosen app,
+    so the table shrinks quickly and only the choice reaches Spark's driver.
+    """
+    spark = reach.sparkSession
+    left = stored(reach.select("appid", "user_key").distinct(), "reach")
+    users = stored(left.groupBy("appid").agg(F.count("*").alias("users")), "reach-users")
+    plan: list[tuple[int, str, int, int]] = []
+    for rank in range(1, apps + 1):
+        best = left.groupBy("appid").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "appid").first()
+        if best is None:
+            break
+        plan.append((rank, best["appid"], best["n"], sum(p[2] for p in plan) + best["n"]))
+        # Every user of the app that is still here was not reached before.
+        reached = left.filter(F.col("appid") == best["appid"]).select("user_key")
+        left = stored(left.join(reached, "user_key", "left_anti").select("appid", "user_key"), "reach")
+    chosen = spark.createDataFrame(plan, "rank int, appid string, new_users long, total_users long")
+    return users.join(F.broadcast(chosen), "appid").select("rank", "appid", "users", "new_users", "total_users")

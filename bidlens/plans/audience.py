@@ -31,3 +31,9 @@ def lookalike_users(spark: SparkSession, folder: str) -> DataFrame:
 def unified_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One tag profile per person, over all device identifiers that belong together."""
     return audience.unified_profiles(user_profiles_by_name(spark, folder), device_identity_groups(spark, folder))
+
+
+def app_reach_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twenty apps to advertise in, each adding the most users that the ones before it miss."""
+    log = ad_log(spark, folder).select("appid", user_key().alias("user_key"))
+    return audience.reach_plan(log.filter("user_key is not null and appid <> ''"))

@@ -75,7 +75,9 @@ def custom_tag_rules(spark: SparkSession, folder: str, taggers=None) -> DataFram
 def daily_user_profiles(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, work_dir: str | None = None) -> DataFrame:
     """One day's profiles: refresh the geo cache, tag, merge, upsert the store.
 
-    Returns the day's new ``(user_key, tag, weight, day)`` rows.
+    Returns the day's new ``(user_key, tag, weight, day)`` rows.  ``work_dir``
+    holds the geo cache and the profile store from day to day; without it they
+    go to scratch space, and the next run knows nothing of them.
     """
     work_dir = work_dir or scratch_dir(spark, "daily-profiles")
     profiles, _ = build_daily_profiles(spark, folder, day, work_dir)
@@ -105,7 +107,7 @@ def build_daily_profiles(spark: SparkSession, folder: str, day: str, work_dir: s
 
 
 def profile_store_upsert(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, work_dir: str | None = None) -> DataFrame:
-    """The whole profile store after upserting one day's profiles."""
+    """The whole profile store after upserting one day's profiles; ``work_dir`` as in ``daily_user_profiles``."""
     work_dir = work_dir or scratch_dir(spark, "profile-upsert")
     _, store = build_daily_profiles(spark, folder, day, work_dir)
     return store.read().select(*pr.STORE_SCHEMA.names)
