@@ -9,10 +9,12 @@ threshold: a subtree below it on the way down is left out, unless it is a
 block of the article itself.
 
 Elements that never hold article text (navigation, headers and footers of the
-page, forms, scripts) and those that name themselves as adverts, notices or
-comments are removed before densities are computed.  A name may also tell of
-the layout (``with-sidebar``), so an element that holds an article or most of
-the page's text stays whatever its name.
+page, scripts) and those that name themselves as adverts, notices or comments
+are removed before densities are computed.  A name may also tell of the layout
+(``with-sidebar``), and some sites wrap every page in a form, so a form or a
+named element that holds an article or most of the page's text stays.  Where
+an article outweighs all that lies beside it in the chosen subtree, only
+headings and other articles stay with it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
-    "nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu title head".split()
+    "nav footer aside script style noscript template iframe object svg canvas button select textarea label legend dialog menu title head".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -37,16 +39,24 @@ BLOCKS = frozenset(
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 SECTIONS = frozenset("article main section div body html td ul ol table blockquote".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|side|header|masthead|footer|comments?|disqus|respond|share|social|related|widget|login|search|pager|pagination)(?:$|[\s_-])",
-    re.I,
+# Names of what is put into or around an article, and of a page's other parts.
+ADDED = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|share|social|related"
 )
+LAYOUT = re.compile(r"nav\w*|menu|breadcrumbs?|sidebar|side|header|masthead|footer|widget|login|search|pager|pagination")
+# What may follow in such a name: ``share-buttons`` is one, ``share-price`` is none.
+HOLDERS = frozenset(
+    "area bar block body bottom box button buttons container content form inner item items label link links list message overlay panel "
+    "policy post posts row section slot text title top unit wrap wrapper".split()
+)
+# Elements that are the text of an article; names of the layout do not concern them.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th span b i em strong a".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Names of what readers wrote, which may be longer than the article.
 REPLIES = re.compile(r"(?:^|\s)(?:comments?|disqus|respond)(?:$|[\s_-])", re.I)
 # Elements that may stand in a head, and those whose content belongs to them there.
 HEAD, HEAD_HOLDERS = frozenset("head title meta link base style script noscript template".split()), frozenset({"noscript", "template"})
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 
 
 class Node:
@@ -127,8 +137,26 @@ def _in_order(root: Node) -> list[Node]:
     return out
 
 
+def _is_boilerplate(node: Node, in_article: bool) -> bool:
+    """Whether an element is a form or one of its whole names tells that it is no article text."""
+    if node.tag == "form":
+        return True
+    for name in node.names.lower().split():
+        parts = re.split("[-_]+", name)
+        while parts:
+            last = parts.pop()
+            if ADDED.fullmatch(last):
+                return True
+            if node.tag not in TEXT and LAYOUT.fullmatch(last):
+                # An article's own header holds its title.
+                return last != "header" or not (in_article or parts and parts[-1] in ("article", "entry", "post", "story"))
+            if last not in HOLDERS and not last.isdigit():
+                break
+    return False
+
+
 def _hide_by_name(root: Node) -> None:
-    """Hide elements named as something else than the article, unless the article is in them."""
+    """Hide forms and elements named as something else than the article, unless the article is in them."""
     nodes = _in_order(root)
     for counted in (lambda n: not REPLIES.search(n.names), lambda n: True):
         # Characters outside links, and those of the longest innermost article, at or below each node.
@@ -144,7 +172,7 @@ def _hide_by_name(root: Node) -> None:
     for n in nodes:
         if n.tag in ("article", "main") or n.parent in inside:
             inside.add(n)
-        if n.tag not in ("article", "main") and BOILERPLATE.search(n.names):
+        if n.tag not in ("article", "main") and _is_boilerplate(n, n in inside):
             holds = article[n] and 2 * article[n] >= article[root]
             # Beside a short article, an advert may be the longer text; a story is many times longer.
             most = 2 * plain[n] > article[root] if n in inside and article[root] else 2 * plain[n] > plain[root] and plain[n] > 4 * article[root]
@@ -168,6 +196,26 @@ def _measure(nodes: list[Node]) -> None:
         n.total = sum(c.density for c in n.children if isinstance(c, Node) and not c.hidden)
 
 
+def _leave_article(top: Node) -> None:
+    """Drop what lies beside the articles of ``top``, but for headings, if the longest article outweighs it."""
+    articles, holders = [], set()
+    for n in _in_order(top):
+        if n.tag == "article" and n.parent not in holders:
+            articles.append(n)
+        if n.tag == "article" or n.parent in holders:
+            holders.add(n)
+    sizes = [n.chars for n in articles]
+    if max(sizes, default=0) <= top.chars - sum(sizes):
+        return
+    path = set()
+    for n in articles:
+        while n is not top and n not in path:
+            path.add(n)
+            n = n.parent
+    for holder in {n.parent for n in path}:
+        holder.children = [c for c in holder.children if c in path or isinstance(c, Node) and c.tag in HEADINGS]
+
+
 def _blocks(top: Node, threshold: float) -> list[str]:
     """Text of ``top`` in page order, a string for each block; sections below the threshold are left out."""
     out: list[str] = []
@@ -221,6 +269,8 @@ def main_text(html: str | None) -> str:
         if node in articles:
             best = node
         node = node.parent
+    if best.tag != "article":
+        _leave_article(best)
     return "\n\n".join(_blocks(best, threshold))
 
 

@@ -29,6 +29,26 @@ def test_names_of_the_layout_do_not_hide_the_article():
     assert main_text("<div class=ad>An advert of some length</div><article><p>Short story</article>") == "Short story"
 
 
+def test_forms_and_names_inside_an_article():
+    # Pages made up for this test.
+    story = "Some words of the story that go on for a while. " * 5
+    box = "<div><p>Get our letter every morning, free of charge.</p></div>"
+    whole = "\n\n".join([story.strip()] * 2)
+    for page in (
+        f"<form id=aspnet><nav>Menu</nav><label>Find</label><input><div><p>{story}</p><p>{story}</p></div></form>",
+        f"<form><article><p>{story}</p><p>{story}</p></article><form><p>Your name</p></form></form>",
+        f"<article><p class='side note'>{story}</p><p class=share-price>{story}</p><div class=share-buttons>Send</div></article>",
+        f"<main><article><p>{story}</p><p>{story}</p></article>{box}</main>",
+        f"<main><article><p>{story}</p><div class=gdpr>We keep data</div><p>{story}</p></article></main>",
+        f"<main><div><article><p>{story}</p></article>{box}</div><article><p>{story}</p></article></main>",
+    ):
+        assert main_text(page) == whole, page[:60]
+    assert main_text(f"<main><h1>Title</h1><article><p>{story}</p></article>{box}</main>") == f"Title\n\n{story.strip()}"
+    assert main_text(f"<article><div class=entry-header><h1>Title</h1></div><p>{story}</p></article>") == f"Title\n\n{story.strip()}"
+    assert main_text(f"<div><p>{story}</p></div><form><p>Your name</p><input></form>") == story.strip()
+    assert main_text("<form><label>Name</label><input></form>") == ""
+
+
 def test_head_without_an_end_tag():
     for start in ("<body><p>", "<p>", ""):
         assert main_text(f"<html><head><title>T</title><meta charset=utf-8>{start}Plain words") == "Plain words"
