@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from bidlens.llm.quality import judge_quality
+from bidlens.llm.quality import common_words, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,3 +42,33 @@ def test_unusual_text_is_rejected_and_usual_text_kept(spark):
     df = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*usual, shouted])], "doc_id long, text string, lang string")
     kept = {x.doc_id: x.kept for x in judge_quality(df).collect()}
     assert [i for i, k in kept.items() if not k] == [30]
+
+
+def test_common_words_come_from_the_corpus_in_any_script(spark):
+    r = random.Random(3)
+    common = {"en": "the of and to in is for at".split(), "ru": "и в не на что он как это".split(), "zh": "的 了 在 是 我 他 有 这".split()}
+    letters = {"en": "abcdefghijk", "ru": "абвгдежзикл", "zh": "山水火木金土日月天地人"}
+
+    def text(lang, share=0.4):
+        return " ".join(r.choice(common[lang]) if r.random() < share else "".join(r.choice(letters[lang]) for _ in range(7)) for _ in range(200))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate([*common] * 20)]
+    # Text of another language than the row says, and texts without a language.
+    rows += [(91, text("zh"), "ru"), (92, text("en"), None), (93, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    times = {x: Counter() for x in [*common, None]}
+    for _, body, lang in rows:
+        times[lang].update(w.lower() for w in WORD.findall(body or "") if len(w) <= 5)
+    assert common_words(df) == {x: sorted(n, key=lambda w: (-n[w], w.encode()))[:8] for x, n in times.items()}
+    got = {x.doc_id: x for x in judge_quality(df).collect()}
+    # The characters of 91 are letters outside ASCII as well, so its words tell.
+    assert got[91].word_distance > 2 * max(got[i].word_distance for i in range(60))
+    assert all(got[i].kept for i in range(60)) and not got[93].kept
+
+
+def test_windows_whose_hashes_agree_in_part(spark):
+    # With so many windows, some differ only in the bits that hold their positions.
+    r = random.Random(4)
+    words = [str(r.randrange(700)) for _ in range(400_000)]
+    df = spark.createDataFrame([(1, " ".join(words), "en")], "doc_id long, text string, lang string")
+    assert judge_quality(df).first().n_repeat_words == expected(" ".join(words))[4]
