@@ -60,6 +60,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     what is wrong.  ``position`` counts a conversation's calls from 1; cyclic ones
     come last.  Rows without an identifier are left out; of calls or results that
     share one, the smallest by value is taken, so repeated rows change nothing.
+    In ``json``, arguments that are not valid JSON stand as they came under
+    ``arguments_text``.
     """
     checkpoint_root(calls.sparkSession)
     whole = lambda df: df.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
@@ -69,7 +71,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     given = F.from_json("arguments", "map<string,variant>")
     rows = (
         calls.join(results, ["conv_id", "call_id"], "left").join(call_depths(calls), ["conv_id", "call_id"]).join(F.broadcast(rules), "name", "left")
-        .withColumn("given", F.when(F.trim("arguments").startswith("{") & F.try_parse_json("arguments").isNotNull(), given))
+        # The parser stops after the first value; inside a list, text that follows it is an error.
+        .withColumn("well_formed", F.json_array_length(F.concat(F.lit("["), "arguments", F.lit("]"))) == 1)
+        .withColumn("given", F.when(F.trim("arguments").startswith("{") & F.col("well_formed") & F.try_parse_json("arguments").isNotNull(), given))
     )
     value = lambda r: F.try_element_at("given", r["field"])
     fits = lambda r: (_kind(value(r)) == r["type"]) | ((r["type"] == "number") & (_kind(value(r)) == "integer"))
@@ -81,7 +85,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     problems = F.when(F.col("rules").isNull(), F.array(F.lit("unknown tool"))).when(F.col("given").isNull(), F.array(F.lit("arguments are no object"))).otherwise(broken)
     status = F.when(F.col("depth").isNull(), "cyclic").when(F.size("problems") > 0, "invalid").when(F.col("answered").isNull(), "no result").otherwise("ok")
     # Keys are given in order here; those inside the arguments are sorted by the parsed form.
-    text = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
+    parsed = F.when(F.col("well_formed"), F.try_parse_json("arguments"))
+    text = F.to_json(F.struct(
+        parsed.alias("arguments"), F.when(parsed.isNull(), F.col("arguments")).alias("arguments_text"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")
+    ))
     order = Window.partitionBy("conv_id").orderBy(F.col("depth").asc_nulls_last(), "call_id")
     return rows.withColumn("problems", problems).select(
         "conv_id", F.row_number().over(order).alias("position"), "call_id", "name", status.alias("status"), "problems", text.alias("json")

@@ -26,3 +26,18 @@ def test_linked_ordered_validated(spark):
     assert got[1, "b"].problems == ["n is no number", "missing q"]
     assert got[1, "a"].json == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found"}'
     assert json.loads(got[1, "c"].json)["arguments"] == {"n": 1.5, "q": "y"}
+
+
+def test_malformed_arguments_are_kept(spark):
+    # Calls made up for this test; none of the first three is one JSON value.
+    given = ['{"q": oops', '{"q": "x"} and more', "", '{"q": "x"}', "[1, 2]", None]
+    calls = spark.createDataFrame(
+        [(1, str(i), None, "find", x, "z") for i, x in enumerate(given)], "conv_id long, call_id string, after string, name string, arguments string, answered string"
+    )
+    results = spark.createDataFrame([(1, "3", "found", "z")], "conv_id long, call_id string, content string, name string")
+    rules = spark.createDataFrame([("find", "q", "string", True)], "name string, field string, type string, required boolean")
+    got = {int(r.call_id): r for r in link_tool_calls(calls, results, rules).collect()}
+    told = [json.loads(got[i].json) for i in range(6)]
+    assert [x.get("arguments_text") for x in told] == [*given[:3], None, None, None]
+    assert [x.get("arguments") for x in told] == [None, None, None, {"q": "x"}, [1, 2], None]
+    assert [got[i].status for i in range(6)] == ["invalid"] * 3 + ["ok"] + ["invalid"] * 2
