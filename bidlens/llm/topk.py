@@ -11,7 +11,9 @@ remaining bounds falls short.  Vectors that stay competitive get their exact
 product.
 
 Vectors and queries are packed into blocks; every block of queries meets
-every block of vectors once, and the best k of each block are merged.
+every block of vectors once, and the best k of each block are merged.  Tasks
+fetch the blocks they compare from the shuffled ones, so each block is written
+once and none passes through the driver.
 """
 
 from __future__ import annotations
@@ -92,9 +94,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id", vector:
     queries = rows.filter(is_query(F.col("id"))).dropDuplicates(["id"])
     n_rows, n_queries = rows.agg(F.count("*"), F.sum(is_query(F.col("id")).cast("int"))).first()
     blocks, query_blocks = -(-n_rows // VECTORS_IN_BLOCK) or 1, -(-(n_queries or 0) // QUERIES_IN_BLOCK) or 1
-    # Each block of queries is sent to each block of vectors by key, so both sides are dealt out evenly.
-    sent = packed(queries, query_blocks, "queries").select("dim", "queries", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    pairs = packed(rows, blocks, "rows").join(sent, ["dim", "block"]).select("rows", "queries")
+    # Without the hint, Spark may broadcast one side, which grows with the table.
+    asked = packed(queries, query_blocks, "queries").drop("block").hint("shuffle_replicate_nl")
+    pairs = packed(rows, blocks, "rows").join(asked, "dim").select("rows", "queries")
 
     def search(batches):
         for batch in batches:

@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from bidlens.llm import topk
 from bidlens.llm.topk import quantised, top_k
 
 
@@ -22,3 +25,12 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [-1.0])], "vec_id long, embedding array<float>")
     assert [tuple(x) for x in top_k(quantised(df), lambda i: i == 0).collect()] == [(0, 1, 1, -65536)]
     assert top_k(quantised(df.limit(0)), lambda i: i == 0).count() == 0
+
+
+def test_no_block_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "VECTORS_IN_BLOCK", 8)
+    monkeypatch.setattr(topk, "QUERIES_IN_BLOCK", 4)
+    df = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5 - 2).alias("embedding"))
+    found = top_k(df, lambda i: i % 5 == 0)
+    assert len(found.collect()) == 80 * 5
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
