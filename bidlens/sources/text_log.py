@@ -38,7 +38,8 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     begins = splits.select(
         F.col("_path").alias("_of"), F.col("_start").alias("_from"), (F.sum("_lines").over(before) - F.col("_lines") - F.col("_first")).alias("_shift")
     )
-    numbered = lines.join(begins, (F.col("_path") == F.col("_of")) & (F.col("_start") == F.col("_from")), "left")
+    # Sent to all tasks, or Spark may shuffle the text before it sees how few splits there are.
+    numbered = lines.join(F.broadcast(begins), (F.col("_path") == F.col("_of")) & (F.col("_start") == F.col("_from")), "left")
     return numbered.select((F.col("_at") + F.col("_shift") + 1).alias("line_no"), "file", "value")
 
 

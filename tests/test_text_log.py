@@ -37,6 +37,17 @@ def test_files_cut_into_many_splits(spark, tmp_dir):
     assert [r.value.rstrip(".") for r in sorted(rows, key=lambda r: r.line_no)] == [f"{n}{k}" for n in "pq" for k in range(3000)]
 
 
+def test_text_is_not_shuffled(spark, tmp_dir):
+    write(f"{tmp_dir}/a.log", "a\nb\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = text_log.read_text_log(spark, tmp_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_numbers_that_do_not_add_up_are_refused(spark, tmp_dir, monkeypatch):
     gap = spark.createDataFrame([(1, "a", "x"), (3, "a", "y")], "line_no long, file string, value string")
     monkeypatch.setattr(text_log, "read_text_log", lambda *_: gap)
