@@ -176,7 +176,10 @@ def _with_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
         .select("_kw_text", F.transform("_w", lambda e: F.concat(F.lit("K"), e["word"])).alias("_kw"))
         .checkpoint()  # written lists let the join split a frequent text
     )
-    joined = df.join(lists, df["keywords"] == lists["_kw_text"], "left")
+    # Rows without keywords never match; their line number deals them out evenly.
+    has_text = F.length(df["keywords"]) > 0
+    key = F.when(has_text, df["keywords"]).otherwise(df["line_no"].cast("string"))
+    joined = df.join(lists, has_text & (key == lists["_kw_text"]), "left")
     return joined.withColumn("_kw", F.coalesce("_kw", _empty())).drop("_kw_text")
 
 

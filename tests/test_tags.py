@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 
 from bidlens.operators.identity import user_key
 from bidlens.operators.tags import event_tags
@@ -68,3 +69,20 @@ def test_keyword_order_repeats_and_stop_words(spark):
     got = tags_of(spark, [record(imei="x", keywords="abc|电视剧|abcd|abc"), record(imei="y", keywords="")])
     assert [t for t in got[0][1] if t.startswith("K")] == ["Kabc", "Kabcd", "Kabc"]
     assert not [t for t in got[1][1] if t.startswith("K")]
+
+
+def test_lines_without_keywords_are_dealt_out_evenly(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    log = parse_ad_log(lines_df(spark, [record(imei="x", keywords=k) for k in [""] * 400 + ["abc", "7"]]))
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        app_dict, stopwords, geo_cache = map(F.broadcast, sides(spark))
+        rows = event_tags(log, app_dict, stopwords, geo_cache).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.line_no for r in rows if any(t.startswith("K") for t in r.tags)] == [400]
+    parts = [r.part for r in rows]
+    assert len(parts) == 402 and max(map(parts.count, set(parts))) < 200
