@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 VECTORS_IN_BLOCK = 4096
 QUERIES_IN_BLOCK = 256
+QUERY_BLOCKS_IN_TASK = 64
 FIRST_LOOK = 64
 
 
@@ -95,7 +96,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id", vector:
     n_rows, n_queries = rows.agg(F.count("*"), F.sum(is_query(F.col("id")).cast("int"))).first()
     blocks, query_blocks = -(-n_rows // VECTORS_IN_BLOCK) or 1, -(-(n_queries or 0) // QUERIES_IN_BLOCK) or 1
     # Without the hint, Spark may broadcast one side, which grows with the table.
-    asked = packed(queries, query_blocks, "queries").drop("block").hint("shuffle_replicate_nl")
+    # There is a task for each pair of partitions, so the queries get only as many as their size asks for.
+    asked = packed(queries, query_blocks, "queries").drop("block").coalesce(-(-query_blocks // QUERY_BLOCKS_IN_TASK)).hint("shuffle_replicate_nl")
     pairs = packed(rows, blocks, "rows").join(asked, "dim").select("rows", "queries")
 
     def search(batches):
